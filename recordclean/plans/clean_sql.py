@@ -99,3 +99,17 @@ REJECT_QUARANTINE_SQL = CLEAN_CTE + (
     + ", ".join(f"{c} := {c}" for c in RAW_JSON_FIELDS)
     + ")))::VARCHAR AS raw_data FROM flagged WHERE _reject_reason IS NOT NULL"
 )
+
+
+def exact_mean_sql(c: str, scale: int, precision: int = 12) -> str:
+    """Mean of non-NULL values rounded half up once, from an integer sum (non-negative values)."""
+    unit = 10**scale
+    n = f"NULLIF(COUNT({c}), 0)"
+    return (
+        f"CAST(((2 * CAST(SUM({c}) * {unit} AS HUGEINT) + {n}) // (2 * {n})) / {unit}.0 AS DECIMAL({precision},{scale}))"
+    )
+
+
+def over_clean(select: str) -> str:
+    """A statement over the clean rows CTE."""
+    return CLEAN_CTE + select

@@ -61,3 +61,61 @@ def band_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dept_avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.dept_avg_salary(clean_rows(spark, data_dir))
+
+
+def preview_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    order = [F.col("employee_id").asc_nulls_last(), F.col("email").asc_nulls_last(), F.col("full_name").asc_nulls_last()]
+    return R.preview(clean_rows(spark, data_dir), order)
+
+
+def preview_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    order = [F.col("raw_employee_id").asc_nulls_first(), F.col("raw_data").asc_nulls_last()]
+    return R.preview(reject_quarantine(spark, data_dir), order)
+
+
+def headcount_by_dept_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.headcount_by_dept_status(clean_rows(spark, data_dir))
+
+
+def hires_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.hires_by_month(clean_rows(spark, data_dir))
+
+
+def tenure_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.tenure_distribution(clean_rows(spark, data_dir))
+
+
+def age_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.age_band_distribution(clean_rows(spark, data_dir))
+
+
+def attrition_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.attrition_by_department(clean_rows(spark, data_dir))
+
+
+def pay_band_mix_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.pay_band_mix(clean_rows(spark, data_dir))
+
+
+def email_domain_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.email_domain_headcount(clean_rows(spark, data_dir))
+
+
+def top_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.top_email_domains(clean_rows(spark, data_dir))
+
+
+def salary_outliers_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.salary_outliers(clean_rows(spark, data_dir))
+
+
+def salary_percentiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.salary_percentiles(clean_rows(spark, data_dir))
+
+
+def approx_salary_quantiles_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.approx_salary_quantiles(clean_rows(spark, data_dir))
+
+
+def reject_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.reject_rate_by_department(cleaned(spark, data_dir).flagged)
