@@ -113,3 +113,17 @@ def exact_mean_sql(c: str, scale: int, precision: int = 12) -> str:
 def over_clean(select: str) -> str:
     """A statement over the clean rows CTE."""
     return CLEAN_CTE + select
+
+
+# Accepted versions: every distinct raw line that passes the rules, with an integer id.
+VERSIONS_CTE = f"""
+WITH lines AS (
+    SELECT * FROM employees_raw QUALIFY row_number() OVER (PARTITION BY src_file, src_line ORDER BY extracted_at) = 1
+),
+vflag0 AS (SELECT *, {FLAG_SQL} FROM lines),
+vflag AS (SELECT *, {REASON_SQL} FROM vflag0),
+versions AS (
+    SELECT {CLEAN_SELECT_SQL}, extracted_at, src_file, src_line FROM vflag
+    WHERE _reject_reason IS NULL AND {int_id_sql('employee_id')} IS NOT NULL
+)
+"""
