@@ -119,3 +119,9 @@ UPSERT_CLEAN_INTO_CURRENT_SQL = (
     "UNION ALL SELECT n.*, TIMESTAMP '2027-01-01 02:00:00', TIMESTAMP '2027-01-01 02:00:00' FROM n "
     "WHERE n.employee_id NOT IN (SELECT employee_id FROM employees_current WHERE employee_id IS NOT NULL)"
 )
+
+# The incremental batch: rows that arrived in (2026-12-01, 2027-01-01], cleaned alone and merged.
+INCREMENTAL_EXTRACT_LOAD_SQL = UPSERT_CLEAN_INTO_CURRENT_SQL.replace(
+    "SELECT * FROM employees_raw\n",
+    "SELECT * FROM employees_raw WHERE received_at > TIMESTAMP '2026-12-01 00:00:00' AND received_at <= TIMESTAMP '2027-01-01 00:00:00'\n",
+).replace("TIMESTAMP '2027-01-01 02:00:00'", "TIMESTAMP '2027-01-01 00:00:00'")

@@ -95,3 +95,59 @@ def stage_counts(raw: DataFrame, flagged: DataFrame) -> DataFrame:
         .select(F.concat(F.lit("rejected: "), F.col("_reject_reason")).alias("stage"), "rows")
     )
     return raw_count.unionByName(stacked).unionByName(by_reason)
+
+
+@dataclass
+class LoadReport:
+    """Counts observed while a load ran."""
+
+    raw: int
+    deduplicated: int
+    accepted: int
+    rejected: int
+    rejected_by_reason: dict[str, int]
+
+
+def run_load(
+    raw: DataFrame,
+    clean_path: str,
+    rejects_path: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    run_ts: dt.datetime | str = dt.datetime(2027, 1, 1, 2, 0, 0),
+    order_by: Sequence[str] = EXTRACT_ORDER,
+    check_constraints: bool = True,
+) -> LoadReport:
+    """The batch job: clean ``raw``, replace the clean table, append the rejects.
+
+    The flagged survivors are checkpointed once to the shared checkpoint folder, so the
+    two writes read them instead of repeating the dedupe shuffle, and a lost executor
+    only costs a re-read. The raw row count is observed during that same pass. Both
+    writes are Parquet: the clean table is replaced in one overwrite and the rejects are
+    appended with ``rejected_at`` (a rerun appends them again).
+    """
+    from pyspark.sql import Observation
+
+    from recordclean.operators.constraints import violation_summary
+    from recordclean.sources.io import append_rejects, checkpoint_root, write_snapshot
+
+    checkpoint_root(raw.sparkSession)
+    seen = Observation("raw_rows")
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("raw"))
+    flagged = flag_rows(dedupe_by_key(observed, ["employee_id"], order_by), as_of).checkpoint(eager=True)
+    accepted, rejected_flagged = split_valid(flagged)
+    clean = clean_accepted(accepted, as_of)
+    if check_constraints:
+        # Violations are reported, not enforced: the target keeps every clean row.
+        violation_summary(clean).collect()
+    write_snapshot(clean, clean_path)
+    append_rejects(quarantine_rows(rejected_flagged), rejects_path, run_ts)
+    totals = flagged.groupBy("_reject_reason").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_reason = {r["_reject_reason"]: r["n"] for r in totals if r["_reject_reason"] is not None}
+    accepted_n = sum(r["n"] for r in totals if r["_reject_reason"] is None)
+    return LoadReport(
+        raw=seen.get["raw"],
+        deduplicated=accepted_n + sum(by_reason.values()),
+        accepted=accepted_n,
+        rejected=sum(by_reason.values()),
+        rejected_by_reason=by_reason,
+    )
