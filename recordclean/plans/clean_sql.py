@@ -127,3 +127,6 @@ versions AS (
     WHERE _reject_reason IS NULL AND {int_id_sql('employee_id')} IS NOT NULL
 )
 """
+
+# Clean rows per department value.
+DEPT_HEADCOUNT_SQL = CLEAN_CTE + "SELECT department, COUNT(*) AS rows FROM clean GROUP BY department"
