@@ -119,3 +119,10 @@ def approx_salary_quantiles_by_department(spark: SparkSession, data_dir: str) ->
 
 def reject_rate_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reject_rate_by_department(cleaned(spark, data_dir).flagged)
+
+
+def sampled_rejects_for_review(spark: SparkSession, data_dir: str, seed: int = 20270101, per_reason: int = 50) -> DataFrame:
+    """Up to 50 quarantine rows per reason, drawn reproducibly for manual review."""
+    from recordclean.operators.sampling import sample_per_group
+
+    return sample_per_group(reject_quarantine(spark, data_dir), "rejection_reason", per_reason, seed)

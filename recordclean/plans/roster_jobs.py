@@ -32,3 +32,12 @@ def cross_source_email_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.id_collisions(roster(spark, data_dir))
+
+
+def duplicate_person_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of both systems with the person it belongs to and that person's record count."""
+    from recordclean.operators.matching import link_persons, person_records
+    from recordclean.sources.io import checkpoint_root
+
+    checkpoint_root(spark)
+    return link_persons(person_records(clean_rows(spark, data_dir), roster(spark, data_dir)))
