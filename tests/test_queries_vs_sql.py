@@ -12,6 +12,8 @@ from recordclean.plans import (
     history_jobs,
     history_sql,
     jobs,
+    org_jobs,
+    org_sql,
     quality_jobs,
     quality_sql,
     report_sql,
@@ -19,7 +21,14 @@ from recordclean.plans import (
     roster_sql,
 )
 
-PAIRS = [(jobs, clean_sql), (jobs, report_sql), (quality_jobs, quality_sql), (history_jobs, history_sql), (roster_jobs, roster_sql)]
+PAIRS = [
+    (jobs, clean_sql),
+    (jobs, report_sql),
+    (quality_jobs, quality_sql),
+    (history_jobs, history_sql),
+    (roster_jobs, roster_sql),
+    (org_jobs, org_sql),
+]
 
 
 def _cases():
