@@ -69,15 +69,35 @@ def add_audit_columns(df: DataFrame, run_ts: dt.datetime | str, names: Sequence[
     return df.withColumns({name: as_timestamp_literal(run_ts) for name in names})
 
 
-def violation_summary(df: DataFrame, keys: Sequence[str] = ("employee_id",), unique: str = "email") -> DataFrame:
-    """Counts of key, uniqueness, NOT NULL and length violations, one row per check."""
-    parts = [
-        check_primary_key(df, keys).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("primary_key").alias("check"), "violations"),
-        check_unique(df, unique).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("unique").alias("check"), "violations"),
-        check_not_null(df).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("not_null").alias("check"), "violations"),
-        check_max_length(df).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("max_length").alias("check"), "violations"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def violation_summary(
+    df: DataFrame,
+    keys: Sequence[str] = ("employee_id",),
+    unique: str = "email",
+    not_null: Sequence[str] = NOT_NULL_COLUMNS,
+    limits: Mapping[str, int] = LENGTH_LIMITS,
+) -> DataFrame:
+    """Counts of key, uniqueness, NOT NULL and length violations, one row per check.
+
+    NOT NULL and length checks are counted in one pass without exploding rows; the key
+    and uniqueness checks each need one aggregation by their columns.
+    """
+    nulls = sum((F.count_if(F.col(c).isNull()) for c in not_null), F.lit(0))
+    too_long = sum((F.count_if(F.char_length(F.col(c)) > n) for c, n in limits.items()), F.lit(0))
+    per_row = df.agg(nulls.cast("bigint").alias("not_null"), too_long.cast("bigint").alias("max_length")).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("not_null").alias("check"), F.col("not_null").alias("violations")),
+                F.struct(F.lit("max_length").alias("check"), F.col("max_length").alias("violations")),
+            )
+        )
+    )
+    pk = check_primary_key(df, keys).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("primary_key").alias("check"), "violations")
+    repeated = (
+        df.filter(F.col(unique).isNotNull())
+        .groupBy(unique)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") > 1)
+        .agg(F.count(F.lit(1)).alias("violations"))
+        .select(F.lit("unique").alias("check"), "violations")
+    )
+    return pk.unionByName(repeated).unionByName(per_row)

@@ -75,11 +75,10 @@ def rejects_append(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEF
 def merge_into(spark: SparkSession, target: str, new_rows: DataFrame, run_ts: dt.datetime) -> None:
     """Upsert ``new_rows`` into the Parquet table at ``target`` and replace it.
 
-    The merged rows are checkpointed first, so the overwrite does not read the files it
+    The merged rows are staged first, so the overwrite does not read the files it
     replaces; rerunning with the same input leaves the table unchanged.
     """
-    io.checkpoint_root(spark)
-    merged = H.upsert(spark.read.parquet(target), new_rows, run_ts).checkpoint(eager=True)
+    merged = io.stage(H.upsert(spark.read.parquet(target), new_rows, run_ts), "merge")
     io.write_snapshot(merged, target)
 
 

@@ -119,21 +119,20 @@ def run_load(
 ) -> LoadReport:
     """The batch job: clean ``raw``, replace the clean table, append the rejects.
 
-    The flagged survivors are checkpointed once to the shared checkpoint folder, so the
-    two writes read them instead of repeating the dedupe shuffle, and a lost executor
-    only costs a re-read. The raw row count is observed during that same pass. Both
+    The flagged survivors are staged once as Parquet under the shared checkpoint folder,
+    so the two writes read them instead of repeating the dedupe shuffle, and a lost
+    executor only costs a re-read. The raw row count is observed during that same pass. Both
     writes are Parquet: the clean table is replaced in one overwrite and the rejects are
     appended with ``rejected_at`` (a rerun appends them again).
     """
     from pyspark.sql import Observation
 
     from recordclean.operators.constraints import violation_summary
-    from recordclean.sources.io import append_rejects, checkpoint_root, write_snapshot
+    from recordclean.sources.io import append_rejects, stage, write_snapshot
 
-    checkpoint_root(raw.sparkSession)
     seen = Observation("raw_rows")
     observed = raw.observe(seen, F.count(F.lit(1)).alias("raw"))
-    flagged = flag_rows(dedupe_by_key(observed, ["employee_id"], order_by), as_of).checkpoint(eager=True)
+    flagged = stage(flag_rows(dedupe_by_key(observed, ["employee_id"], order_by), as_of), "flagged")
     accepted, rejected_flagged = split_valid(flagged)
     clean = clean_accepted(accepted, as_of)
     if check_constraints:

@@ -160,6 +160,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/recordclean/{name}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and return it read back.
+
+    Cuts the lineage like ``checkpoint()`` but stores columnar, compressed files that
+    later stages scan with column pruning; a lost executor costs only a re-read.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def register_views(spark: SparkSession, clean: DataFrame, rejected: DataFrame) -> list[str]:
     """Expose the clean rows, rejects and their two summaries as temporary views."""
     from recordclean.operators.reports import dept_summary, salary_band_summary
