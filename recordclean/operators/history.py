@@ -111,7 +111,10 @@ def upsert(target: DataFrame, new_rows: DataFrame, run_ts: dt.datetime | str, ke
     are kept as they are.
     """
     ts = as_timestamp_literal(run_ts)
-    t = target.alias("t")
+    # Rows without a key can never match; they bypass the join so they do not pile up
+    # in the single shuffle partition of the NULL key.
+    keyless = target.filter(F.col(key).isNull()).select(*CLEAN_COLUMNS, *AUDIT_COLUMNS)
+    t = target.filter(F.col(key).isNotNull()).alias("t")
     n = new_rows.alias("n")
     joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "left")
     matched = F.col(f"n.{key}").isNotNull()
@@ -124,7 +127,7 @@ def upsert(target: DataFrame, new_rows: DataFrame, run_ts: dt.datetime | str, ke
     inserted = new_rows.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti").select(
         *CLEAN_COLUMNS, ts.alias("created_at"), ts.alias("updated_at")
     )
-    return kept.unionByName(inserted)
+    return kept.unionByName(keyless).unionByName(inserted)
 
 
 def change_log(target: DataFrame, new_rows: DataFrame, key: str = "employee_id") -> DataFrame:

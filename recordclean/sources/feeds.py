@@ -78,7 +78,7 @@ def check_headers(files: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) -
 
 
 def records(files: DataFrame) -> DataFrame:
-    """Every CSV record of every file: file id, start line, record text and header flag.
+    """Every CSV record of every file: file id, start line, text, header flag and header width.
 
     Blank lines give no record. ``line`` is the 1-based physical line where the record
     starts (the header is line 1); a final carriage return is removed from each record.
@@ -87,12 +87,16 @@ def records(files: DataFrame) -> DataFrame:
     w_upto = Window.partitionBy("file_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     lines = (
         files.repartition("file_id")
-        .select("file_id", F.posexplode(F.split(strip_bom(F.col("body")), "\n")).alias("_pos", "_text"))
+        .select(
+            "file_id",
+            field_count(header_line(F.col("body"))).alias("header_fields"),
+            F.posexplode(F.split(strip_bom(F.col("body")), "\n")).alias("_pos", "_text"),
+        )
         .withColumn("_quotes", F.length("_text") - F.length(F.regexp_replace("_text", '"', "")))
         .withColumn("_open", F.coalesce(F.sum("_quotes").over(w_before), F.lit(0)) % 2 == 1)
         .withColumn("_rec", F.sum(F.when(F.col("_open"), 0).otherwise(1)).over(w_upto))
     )
-    grouped = lines.groupBy("file_id", "_rec").agg(
+    grouped = lines.groupBy("file_id", "_rec", "header_fields").agg(
         F.min("_pos").alias("_start"),
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_text"))), lambda x: x["_text"]), "\n").alias(
             "_raw"
@@ -104,6 +108,7 @@ def records(files: DataFrame) -> DataFrame:
         (F.col("_start") + 1).cast("int").alias("line"),
         text.alias("record"),
         (F.col("_start") == 0).alias("is_header"),
+        "header_fields",
     ).filter(F.col("record") != "")
 
 
@@ -123,9 +128,6 @@ def ingest(files: DataFrame) -> DataFrame:
 
 def malformed(files: DataFrame) -> DataFrame:
     """Data records whose field count differs from their file's header field count."""
-    recs = records(files).withColumn("fields", field_count(F.col("record")))
-    headers = recs.filter("is_header").select("file_id", F.col("fields").alias("expected"))
-    data = recs.filter(~F.col("is_header"))
-    return data.join(headers, "file_id").filter(F.col("fields") != F.col("expected")).select(
-        "file_id", "line", "fields", "expected"
-    )
+    recs = records(files).filter(~F.col("is_header"))
+    counted = recs.select("file_id", "line", field_count(F.col("record")).alias("fields"), F.col("header_fields").alias("expected"))
+    return counted.filter(F.col("fields") != F.col("expected"))
