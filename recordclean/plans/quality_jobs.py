@@ -93,3 +93,8 @@ def approx_distinct_emails_by_domain(spark: SparkSession, data_dir: str) -> Data
 def approx_top_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.heavy_hitters(raw_extract(spark, data_dir), "manager_id", 0.01)
 
+
+
+def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys or rows of the clean table break each declared constraint."""
+    return K.violation_summary(clean_rows(spark, data_dir))

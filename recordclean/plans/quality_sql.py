@@ -106,3 +106,14 @@ FILE_QUALITY_SCORECARD_SQL = over_clean(
         COUNT(*) FILTER (_reject_reason IS NULL) AS accepted FROM flagged GROUP BY src_file) s
     ON r.src_file = s.src_file"""
 )
+
+CONSTRAINT_VIOLATION_SUMMARY_SQL = over_clean(
+    """SELECT 'primary_key' AS "check", (SELECT COUNT(*) FROM (SELECT employee_id FROM clean GROUP BY employee_id
+        HAVING employee_id IS NULL OR COUNT(*) > 1)) AS violations
+    UNION ALL SELECT 'unique', (SELECT COUNT(*) FROM (SELECT email FROM clean WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1))
+    UNION ALL SELECT 'not_null', (SELECT COUNT(*) FILTER (first_name IS NULL) + COUNT(*) FILTER (last_name IS NULL)
+        + COUNT(*) FILTER (full_name IS NULL) + COUNT(*) FILTER (email IS NULL) + COUNT(*) FILTER (hire_date IS NULL) FROM clean)
+    UNION ALL SELECT 'max_length', (SELECT """
+    + " + ".join(f"COUNT(*) FILTER (length({c}) > {n})" for c, n in _LIMITS.items())
+    + " FROM clean)"
+)

@@ -19,7 +19,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +60,10 @@ EVENT_SCHEMA = T.StructType(
 
 _EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
 
+# The state function runs in Python workers; ship it by value so workers need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the new survivor of one id when an earlier-extracted row arrives."""
