@@ -12,11 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -38,6 +37,25 @@ def _filled(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFr
     return df.withColumns(fills)
 
 
+def roc_auc(scored: DataFrame, score: str, label: str, bins: int = 1000) -> float:
+    """Area under the ROC curve from score histograms of positives and negatives.
+
+    Scores in [0, 1] are bucketed; each bucket's positives are credited with the
+    negatives in lower buckets plus half of those in their own, so only ``bins`` rows
+    are ever ordered. Equal to the exact area up to ties within a bucket.
+    """
+    bucket = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).alias("b")
+    hist = scored.groupBy(bucket).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    )
+    below = F.coalesce(F.sum("neg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    credit = hist.select((F.col("pos") * (below + F.col("neg") / 2.0)).alias("c"), "pos", "neg")
+    total = credit.agg(F.sum("c"), F.sum("pos"), F.sum("neg")).first()
+    if not total[1] or not total[2]:
+        return float("nan")
+    return float(total[0]) / (float(total[1]) * float(total[2]))
+
+
 @dataclass
 class SalaryModelReport:
     model_mae: float
@@ -143,7 +161,7 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[*_categoricals(categorical), assembler, lr]).fit(train)
     model.write().overwrite().save(model_path)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test)) if test.take(1) else float("nan")
+    auc = roc_auc(model.transform(test).select(vector_to_array("probability")[1].alias("score"), "label"), "score", "label")
     log.info("attrition model held-out ROC AUC %.3f", auc)
 
     active_now = current.filter(F.col("status") == "Active").filter(F.col("employee_id").isNotNull())
