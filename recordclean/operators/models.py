@@ -126,6 +126,9 @@ def impute_salaries(
         used_model=use_model,
     )
     log.info("salary fill held-out MAE %.2f, department-median MAE %.2f, model used: %s", report.model_mae, report.baseline_mae, use_model)
+    clean.sparkSession.createDataFrame(
+        [(report.model_mae, report.baseline_mae, report.used_model)], "heldout_mae double, baseline_mae double, model_used boolean"
+    ).write.mode("overwrite").parquet(f"{model_path}/heldout_report")
     missing = data.filter(F.col("label").isNull())
     return predict(missing).select("employee_id", "predicted_salary"), report
 

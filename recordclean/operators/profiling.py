@@ -66,21 +66,26 @@ def unparsable_dates(raw: DataFrame, columns: Sequence[str] = ("hire_date", "bir
 
 
 def id_reuse_conflicts(raw: DataFrame) -> DataFrame:
-    """Raw ids carried by two or more different people (name and birth date)."""
+    """Raw ids carried by two or more different people (name and birth date).
+
+    Persons and files are counted by two map-side combined aggregations joined on the
+    id, so no per-id set of values is ever held in memory.
+    """
     person = F.struct(
         F.lower(F.trim("first_name")).alias("f"), F.lower(F.trim("last_name")).alias("l"), F.col("birth_date").alias("b")
     )
-    per_person = (
-        raw.filter(F.col("employee_id").isNotNull())
-        .groupBy("employee_id", person.alias("person"))
-        .agg(F.count(F.lit(1)).alias("n"), F.collect_set("src_file").alias("files"))
+    keyed = raw.filter(F.col("employee_id").isNotNull())
+    persons = (
+        keyed.groupBy("employee_id", person.alias("person"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("employee_id")
+        .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("persons"))
+        .filter(F.col("persons") >= 2)
     )
-    agg = per_person.groupBy("employee_id").agg(
-        F.sum("n").alias("rows"),
-        F.count(F.lit(1)).alias("persons"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("files")))).cast("bigint").alias("files"),
+    files = keyed.groupBy("employee_id", "src_file").agg(F.lit(1).alias("_one")).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("files")
     )
-    return agg.filter(F.col("persons") >= 2)
+    return persons.join(files, "employee_id").select("employee_id", "rows", "persons", "files")
 
 
 def exact_duplicates(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS + PROVENANCE_COLUMNS) -> DataFrame:

@@ -26,7 +26,10 @@ def feed_redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.check_headers(feed_files(spark, data_dir))
+    """Header check of every file; files that fail it are appended to a quarantine table."""
+    files = feed_files(spark, data_dir)
+    feeds.quarantine_bad_headers(files, f"{io.new_work_dir(spark, 'feed_header_validation')}/quarantined_files")
+    return feeds.check_headers(files)
 
 
 def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,18 @@ def check_headers(files: DataFrame, expected: Sequence[str] = EXPECTED_HEADER) -
     return files.select("file_id", "file_name", (names == want).alias("header_ok"), problem.alias("problem"))
 
 
+def quarantine_bad_headers(files: DataFrame, path: str, expected: Sequence[str] = EXPECTED_HEADER) -> DataFrame:
+    """Append files whose header is not the expected one to a quarantine table at ``path``.
+
+    Returns the accepted files (header exactly as expected), which later steps load.
+    """
+    checked = files.join(check_headers(files, expected).drop("file_name"), "file_id")
+    checked.filter(~F.col("header_ok")).select("file_id", "file_name", "received_at", "problem", "body").write.mode(
+        "append"
+    ).parquet(path)
+    return checked.filter("header_ok").drop("header_ok", "problem")
+
+
 def records(files: DataFrame) -> DataFrame:
     """Every CSV record of every file: file id, start line, text, header flag and header width.
 

@@ -79,3 +79,10 @@ def test_restart_does_not_append_rejects_twice(spark, files, tmp_path):
     load_feed(spark, files, paths["clean"], paths["rejects"], paths["state"])
     assert spark.read.parquet(paths["rejects"]).count() == first
     assert sorted(map(tuple, spark.read.parquet(paths["clean"]).collect()), key=repr) == clean
+
+
+def test_bad_headers_are_quarantined(spark, files, tmp_path):
+    kept = feeds.quarantine_bad_headers(files, str(tmp_path / "q"))
+    assert sorted(r.file_id for r in kept.select("file_id").collect()) == [1, 4]
+    quarantined = {r.file_id: r.problem for r in spark.read.parquet(str(tmp_path / "q")).collect()}
+    assert quarantined == {2: "case", 3: "extra columns"}
