@@ -1,7 +1,7 @@
 """Version history of employees across extracts, and merges into an existing target.
 
-Per-employee windows are partitioned by employee id, whose groups are small (one row
-per extract that mentions the person), so no window partition grows with the table.
+Consecutive versions are paired through a global sort (see ``sequence``), so even an id
+that carries a large share of all versions is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recordclean.functions.columns import as_timestamp_literal, parse_id
 from recordclean.operators.dedupe import dedupe_by_key
+from recordclean.operators.sequence import with_previous
 from recordclean.schemas import AUDIT_COLUMNS, CLEAN_COLUMNS, EXTRACT_ORDER
 
 
@@ -25,65 +26,63 @@ def _same(a: str, b: str, columns: Sequence[str]) -> Column:
     return cond
 
 
-def _version_window(key: str = "employee_id") -> Window:
-    return Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in EXTRACT_ORDER])
-
-
 def type2_history(versions: DataFrame, tracked: Sequence[str] = ("department", "salary", "manager_id", "status")) -> DataFrame:
-    """Periods of unchanged tracked attributes per employee (slowly changing dimension, type 2)."""
-    w = _version_window()
-    prev = F.struct(*[F.lag(c).over(w).alias(c) for c in tracked])
+    """Periods of unchanged tracked attributes per employee (slowly changing dimension, type 2).
+
+    A version opens a period when it is an employee's first or differs (NULL equal to
+    NULL) from the one before; a period ends where the employee's next period starts.
+    """
     cur = F.struct(*[F.col(c) for c in tracked])
-    first = F.row_number().over(w) == 1
-    starts = versions.withColumn("_start", first | ~prev.eqNullSafe(cur)).filter("_start")
-    pw = Window.partitionBy("employee_id").orderBy("extracted_at", "src_file", "src_line")
-    return starts.select(
+    prev = F.struct(*[F.col(f"prev_{c}").alias(c) for c in tracked])
+    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, list(tracked))
+    starts = paired.filter(~F.col("prev_exists") | ~prev.eqNullSafe(cur)).select(
+        "employee_id", *EXTRACT_ORDER, *tracked
+    )
+    linked = with_previous(starts, "employee_id", EXTRACT_ORDER, ["extracted_at"], descending=True, prefix="next_")
+    return linked.select(
         "employee_id",
         F.col("extracted_at").alias("valid_from"),
-        F.lead("extracted_at").over(pw).alias("valid_to"),
-        F.lead("extracted_at").over(pw).isNull().alias("is_current"),
+        F.col("next_extracted_at").alias("valid_to"),
+        (~F.col("next_exists")).alias("is_current"),
         *tracked,
     )
 
 
 def salary_changes(versions: DataFrame) -> DataFrame:
     """Each change of salary between consecutive versions that carry a salary."""
-    w = _version_window()
-    paired = versions.filter(F.col("salary").isNotNull()).select(
+    paired = with_previous(versions.filter(F.col("salary").isNotNull()), "employee_id", EXTRACT_ORDER, ["salary"])
+    old, new = F.col("prev_salary"), F.col("salary")
+    pct = (new.cast("double") - old.cast("double")) / old.cast("double") * 100
+    return paired.filter(F.col("prev_exists") & (old != new)).select(
         "employee_id",
         F.col("extracted_at").alias("changed_at"),
-        F.lag("salary").over(w).alias("old_salary"),
-        F.col("salary").alias("new_salary"),
-    )
-    pct = (F.col("new_salary").cast("double") - F.col("old_salary").cast("double")) / F.col("old_salary").cast("double") * 100
-    return paired.filter(F.col("old_salary").isNotNull() & (F.col("old_salary") != F.col("new_salary"))).withColumn(
-        "change_pct", pct
+        old.alias("old_salary"),
+        new.alias("new_salary"),
+        pct.alias("change_pct"),
     )
 
 
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Counts of moves between statuses across consecutive versions (NULL is a status)."""
-    w = _version_window()
-    pairs = versions.select(
-        F.lag("status").over(w).alias("from_status"),
-        F.col("status").alias("to_status"),
-        (F.row_number().over(w) > 1).alias("_has_prev"),
+    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, ["status"])
+    moved = paired.filter(F.col("prev_exists") & ~F.col("prev_status").eqNullSafe(F.col("status")))
+    return moved.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions")
     )
-    moved = pairs.filter(F.col("_has_prev") & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    return moved.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
 def out_of_order_rows(raw: DataFrame) -> DataFrame:
     """Rows that arrived after a later-extracted row of the same raw id.
 
-    For each id the rows are ordered by extract time, newest first; the least arrival
-    time among strictly newer extracts is a range-frame minimum, so each id is scanned
-    once.
+    Rows are first reduced to one per (id, extract time) with the earliest arrival, so
+    the per-id ordering only sees distinct extract times; the least arrival among
+    strictly newer extracts is a running minimum over them, joined back to the rows.
     """
     lines = raw.filter(F.col("employee_id").isNotNull()).dropDuplicates(["src_file", "src_line"])
-    micros = F.unix_micros(F.col("extracted_at").cast("timestamp"))
-    w = Window.partitionBy("employee_id").orderBy(F.col("_x").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    marked = lines.withColumn("_x", micros).withColumn("_newer_arrival", F.min("received_at").over(w))
+    per_time = lines.groupBy("employee_id", "extracted_at").agg(F.min("received_at").alias("_arrived"))
+    newer = Window.partitionBy("employee_id").orderBy(F.col("extracted_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bound = per_time.select("employee_id", "extracted_at", F.min("_arrived").over(newer).alias("_newer_arrival"))
+    marked = lines.join(bound, ["employee_id", "extracted_at"])
     delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("extracted_at").cast("timestamp"))) / 3.6e9
     return marked.filter(F.col("_newer_arrival") < F.col("received_at")).select(
         "employee_id", "src_file", "src_line", "extracted_at", "received_at", delay.alias("delay_hours")
