@@ -99,7 +99,7 @@ def stage_counts(raw: DataFrame, flagged: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadReport:
-    """Counts observed while a load ran."""
+    """Row counts of one load."""
 
     raw: int
     deduplicated: int
@@ -121,18 +121,16 @@ def run_load(
 
     The flagged survivors are staged once as Parquet under the shared checkpoint folder,
     so the two writes read them instead of repeating the dedupe shuffle, and a lost
-    executor only costs a re-read. The raw row count is observed during that same pass. Both
+    executor only costs a re-read. The raw row count is a separate count of the input,
+    which Parquet answers from file footers. Both
     writes are Parquet: the clean table is replaced in one overwrite and the rejects are
     appended with ``rejected_at`` (a rerun appends them again).
     """
-    from pyspark.sql import Observation
-
     from recordclean.operators.constraints import violation_summary
     from recordclean.sources.io import append_rejects, stage, write_snapshot
 
-    seen = Observation("raw_rows")
-    observed = raw.observe(seen, F.count(F.lit(1)).alias("raw"))
-    flagged = stage(flag_rows(dedupe_by_key(observed, ["employee_id"], order_by), as_of), "flagged")
+    raw_rows = raw.agg(F.count(F.lit(1))).first()[0]
+    flagged = stage(flag_rows(dedupe_by_key(raw, ["employee_id"], order_by), as_of), "flagged")
     accepted, rejected_flagged = split_valid(flagged)
     clean = clean_accepted(accepted, as_of)
     if check_constraints:
@@ -144,7 +142,7 @@ def run_load(
     by_reason = {r["_reject_reason"]: r["n"] for r in totals if r["_reject_reason"] is not None}
     accepted_n = sum(r["n"] for r in totals if r["_reject_reason"] is None)
     return LoadReport(
-        raw=seen.get["raw"],
+        raw=raw_rows,
         deduplicated=accepted_n + sum(by_reason.values()),
         accepted=accepted_n,
         rejected=sum(by_reason.values()),

@@ -103,3 +103,18 @@ def test_change_log_classifies_ids(spark):
     new = spark.createDataFrame([row(1, "A"), row(2, "X"), row(4, "D")], cols)
     got = {r.employee_id: (r.change, list(r.changed_columns)) for r in H.change_log(old, new).collect()}
     assert got == {1: ("unchanged", []), 2: ("updated", ["department"]), 3: ("missing", []), 4: ("inserted", [])}
+
+
+def test_run_load_counts_and_rerun(spark, odd, tmp_path):
+    from recordclean.plans.pipeline import run_load
+
+    raw = jobs.raw_extract(spark, odd)
+    clean_path, rejects_path = str(tmp_path / "clean"), str(tmp_path / "rejects")
+    report = run_load(raw, clean_path, rejects_path)
+    counts = dict(jobs.load_stage_counts(spark, odd).collect())
+    assert (report.raw, report.deduplicated, report.accepted, report.rejected) == (
+        counts["raw"], counts["deduplicated"], counts["accepted"], counts["rejected"])
+    assert multiset(spark.read.parquet(clean_path)) == multiset(jobs.clean_rows(spark, odd))
+    run_load(raw, clean_path, rejects_path)
+    assert spark.read.parquet(clean_path).count() == report.accepted
+    assert spark.read.parquet(rejects_path).count() == 2 * report.rejected
