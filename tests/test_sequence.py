@@ -29,3 +29,19 @@ def test_with_previous_handles_a_hot_key(spark):
                 want[(k, t)] = (True, prev[1], prev[0]) if prev else (False, None, None)
                 prev = (t, v)
         assert got == want
+
+
+def test_bucketed_pairing_matches_global_pairing(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(9)
+    # One hot key spread over buckets, some buckets empty for some keys.
+    rows = [(1 if rng.random() < 0.6 else rng.choice([2, 3, 4]), i, rng.randint(0, 9)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    for descending in (False, True):
+        plain = {(r.k, r.t): tuple(r)[3:] for r in with_previous(df, "k", ["t"], ["v"], descending, partitions=5).collect()}
+        bucketed = {
+            (r.k, r.t): tuple(r)[3:]
+            for r in with_previous(df, "k", ["t"], ["v"], descending, bucket=F.floor(F.col("t") / 97)).collect()
+        }
+        assert bucketed == plain
