@@ -19,9 +19,10 @@ from recordclean.operators.sequence import with_previous
 from recordclean.schemas import AUDIT_COLUMNS, CLEAN_COLUMNS, EXTRACT_ORDER
 
 
-# Day of the extract: never decreases along an employee's extract order, so it can split
-# an employee's versions into buckets for pairing consecutive versions.
-EXTRACT_DAY = F.to_date("extracted_at")
+def extract_day() -> Column:
+    """Day of the extract: never decreases along an employee's extract order, so it can
+    split an employee's versions into buckets for pairing consecutive versions."""
+    return F.to_date("extracted_at")
 
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:
@@ -40,12 +41,12 @@ def type2_history(versions: DataFrame, tracked: Sequence[str] = ("department", "
     """
     cur = F.struct(*[F.col(c) for c in tracked])
     prev = F.struct(*[F.col(f"prev_{c}").alias(c) for c in tracked])
-    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, list(tracked), bucket=EXTRACT_DAY)
+    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, list(tracked), bucket=extract_day())
     starts = paired.filter(~F.col("prev_exists") | ~prev.eqNullSafe(cur)).select(
         "employee_id", *EXTRACT_ORDER, *tracked
     )
     linked = with_previous(
-        starts, "employee_id", EXTRACT_ORDER, ["extracted_at"], descending=True, prefix="next_", bucket=EXTRACT_DAY
+        starts, "employee_id", EXTRACT_ORDER, ["extracted_at"], descending=True, prefix="next_", bucket=extract_day()
     )
     return linked.select(
         "employee_id",
@@ -59,7 +60,7 @@ def type2_history(versions: DataFrame, tracked: Sequence[str] = ("department", "
 def salary_changes(versions: DataFrame) -> DataFrame:
     """Each change of salary between consecutive versions that carry a salary."""
     with_salary = versions.filter(F.col("salary").isNotNull())
-    paired = with_previous(with_salary, "employee_id", EXTRACT_ORDER, ["salary"], bucket=EXTRACT_DAY)
+    paired = with_previous(with_salary, "employee_id", EXTRACT_ORDER, ["salary"], bucket=extract_day())
     old, new = F.col("prev_salary"), F.col("salary")
     pct = (new.cast("double") - old.cast("double")) / old.cast("double") * 100
     return paired.filter(F.col("prev_exists") & (old != new)).select(
@@ -73,7 +74,7 @@ def salary_changes(versions: DataFrame) -> DataFrame:
 
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Counts of moves between statuses across consecutive versions (NULL is a status)."""
-    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, ["status"], bucket=EXTRACT_DAY)
+    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, ["status"], bucket=extract_day())
     moved = paired.filter(F.col("prev_exists") & ~F.col("prev_status").eqNullSafe(F.col("status")))
     return moved.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
