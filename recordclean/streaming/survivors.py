@@ -1,119 +1,65 @@
 """Streaming dedupe: keep the first-extracted raw row per id as extracts arrive.
 
 Rows may arrive out of extract order (a file can be weeks late), so the survivor of an
-id can change when an earlier-extracted row shows up. A keyed state (one small record
-per raw id, held in the state store and checkpointed) remembers the current survivor's
-extract order, department and acceptance; every change is emitted as an event with the
-new survivor row and the old survivor's department and acceptance.
-
-From the event log:
-
-* the survivors are the least event per id, so cleaning them gives exactly the batch
-  job's clean table and quarantine;
-* the department headcount is the sum of +1 for each new accepted survivor and -1 for
-  each displaced accepted survivor, which stays correct as late files arrive.
+id can change when an earlier-extracted row shows up. The survivor is a streaming
+aggregation: the least row per raw id under extract order, held in the state store and
+checkpointed. Each micro-batch is combined map-side before it reaches the state store,
+so a hot id (such as the NULL id) costs one partial row per task. In update mode every
+micro-batch emits the ids whose survivor changed; these events are written to a log,
+one partition per batch id, replaced on replay, so a restart never duplicates them.
+
+From the event log the current survivors are the least event per id; cleaning them
+gives exactly the batch job's clean table, quarantine and department headcount.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordclean.operators.dedupe import dedupe_by_key
 from recordclean.operators.validate import clean_accepted, flag_rows, quarantine_rows, split_valid
 from recordclean.schemas import EXTRACT_ORDER, PROVENANCE_COLUMNS, RAW_COLUMNS
 
-_STATE = T.StructType(
-    [
-        T.StructField("x", T.LongType()),
-        T.StructField("f", T.StringType()),
-        T.StructField("l", T.LongType()),
-        T.StructField("department", T.StringType()),
-        T.StructField("accepted", T.BooleanType()),
-    ]
-)
-
-EVENT_SCHEMA = T.StructType(
-    [T.StructField("_key", T.StringType())]
-    + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
-    + [
-        T.StructField("src_file", T.StringType()),
-        T.StructField("src_line", T.LongType()),
-        T.StructField("extracted_at", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("had_previous", T.BooleanType()),
-        T.StructField("previous_department", T.StringType()),
-        T.StructField("previous_accepted", T.BooleanType()),
-    ]
-)
-
-_EVENT_COLUMNS = EVENT_SCHEMA.fieldNames()
-
-# The state function runs in Python workers; ship it by value so workers need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _survivor_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the new survivor of one id when an earlier-extracted row arrives."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    rows = rows.assign(_x=rows["extracted_at"].astype("int64") // 1000)
-    best = rows.sort_values(["_x", "src_file", "src_line"], kind="mergesort").iloc[0]
-    candidate = (int(best["_x"]), str(best["src_file"]), int(best["src_line"]))
-    previous = state.get if state.exists else None
-    if previous is not None and (previous[0], previous[1], previous[2]) <= candidate:
-        return
-    dept = None if pd.isna(best["department"]) else str(best["department"])
-    state.update((candidate[0], candidate[1], candidate[2], dept, bool(best["accepted"])))
-    event = best.to_dict()
-    event["had_previous"] = previous is not None
-    event["previous_department"] = previous[3] if previous is not None else None
-    event["previous_accepted"] = previous[4] if previous is not None else None
-    yield pd.DataFrame([{c: event.get(c) for c in _EVENT_COLUMNS}])
-
-
-def survivor_events(raw_stream: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Survivor-change events of a stream of raw extract rows (append-mode output)."""
-    key = F.when(F.col("employee_id").isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col("employee_id")))
-    flagged = flag_rows(raw_stream, as_of).select(
-        key.alias("_key"),
-        *RAW_COLUMNS,
-        *PROVENANCE_COLUMNS,
-        F.col("_reject_reason").isNull().alias("accepted"),
-    )
-    return flagged.groupBy("_key").applyInPandasWithState(
-        _survivor_changes, EVENT_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+_LATER = tuple(c for c in PROVENANCE_COLUMNS if c not in EXTRACT_ORDER)
+
+
+def raw_key() -> F.Column:
+    """A non-NULL grouping key per raw id text: NULL ids share one key of their own."""
+    return F.when(F.col("employee_id").isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col("employee_id")))
+
+
+def survivor_updates(raw_stream: DataFrame) -> DataFrame:
+    """Least row per raw id under extract order, as a streaming aggregation."""
+    row = F.struct(*EXTRACT_ORDER, *RAW_COLUMNS, *_LATER)
+    return raw_stream.groupBy(raw_key().alias("_key")).agg(F.min(row).alias("_r")).select("_key", "_r.*")
 
 
 def start_survivor_stream(
     raw_stream: DataFrame,
     events_path: str,
     checkpoint: str,
-    as_of: dt.date | str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write survivor events to a Parquet log with exactly-once file-sink semantics."""
+    """Write each micro-batch's changed survivors to the event log at ``events_path``."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(events_path)
+        )
+
     writer = (
-        survivor_events(raw_stream, as_of)
-        .writeStream.format("parquet")
-        .option("path", events_path)
+        survivor_updates(raw_stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -121,7 +67,7 @@ def start_survivor_stream(
 
 def survivors(spark: SparkSession, events_path: str) -> DataFrame:
     """The current survivor per raw id: its least event under extract order."""
-    events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
+    events = spark.read.parquet(events_path)
     return dedupe_by_key(events, ["_key"], EXTRACT_ORDER).select(*RAW_COLUMNS, *PROVENANCE_COLUMNS)
 
 
@@ -131,12 +77,7 @@ def clean_from_events(spark: SparkSession, events_path: str, as_of: dt.date | st
     return clean_accepted(accepted, as_of), quarantine_rows(rejected)
 
 
-def headcount_from_events(spark: SparkSession, events_path: str) -> DataFrame:
-    """Live clean headcount per department from survivor-change deltas."""
-    events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
-    plus = events.filter("accepted").select("department", F.lit(1).alias("d"))
-    minus = events.filter("had_previous AND previous_accepted").select(
-        F.col("previous_department").alias("department"), F.lit(-1).alias("d")
-    )
-    counts = plus.unionByName(minus).groupBy("department").agg(F.sum("d").cast("bigint").alias("rows"))
-    return counts.filter(F.col("rows") != 0)
+def headcount_from_events(spark: SparkSession, events_path: str, as_of: dt.date | str) -> DataFrame:
+    """Current clean headcount per department, corrected whenever a late row changed a survivor."""
+    clean, _ = clean_from_events(spark, events_path, as_of)
+    return clean.groupBy("department").agg(F.count(F.lit(1)).alias("rows"))
