@@ -106,3 +106,33 @@ PREVIEW_REJECTS_SQL = over_clean(
     FROM flagged WHERE _reject_reason IS NOT NULL)
     ORDER BY raw_employee_id NULLS FIRST, raw_data LIMIT 5"""
 )
+
+_STRING_COLUMNS = (
+    "first_name", "last_name", "full_name", "email", "email_domain", "job_title", "department", "salary_band",
+    "address", "city", "state", "zip_code", "status",
+)
+
+# The clean rows as read back from CSV: empty strings come back as NULL.
+CLEAN_CSV_EXPORT_SQL = over_clean(
+    "SELECT "
+    + ", ".join(f"NULLIF({c}, '') AS {c}" if c in _STRING_COLUMNS else c for c in CLEAN_COLUMNS_SQL.split(", "))
+    + " FROM clean"
+)
+
+# The clean target after a snapshot replace at 2027-01-01 02:00:00.
+CLEAN_SNAPSHOT_OVERWRITE_SQL = over_clean(
+    f"SELECT {CLEAN_COLUMNS_SQL}, TIMESTAMP '2027-01-01 02:00:00' AS created_at, TIMESTAMP '2027-01-01 02:00:00' AS updated_at FROM clean"
+)
+
+# The rejects table after this run's quarantine rows were appended at 2027-01-01 02:00:00.
+REJECTS_APPEND_SQL = (
+    "SELECT raw_employee_id, rejection_reason, raw_data, rejected_at FROM rejects_log UNION ALL "
+    "SELECT *, TIMESTAMP '2027-01-01 02:00:00' FROM (" + PREVIEW_REJECTS_SQL.split("ORDER BY raw_employee_id")[0] + ")"
+)
+
+REPORTING_VIEWS_SQL = over_clean(
+    """SELECT 'employees_clean' AS view_name, COUNT(*) AS rows FROM clean
+    UNION ALL SELECT 'employees_rejected', COUNT(*) FROM flagged WHERE _reject_reason IS NOT NULL
+    UNION ALL SELECT 'dept_summary', COUNT(DISTINCT coalesce(department, chr(0))) FROM clean
+    UNION ALL SELECT 'salary_band_summary', COUNT(DISTINCT salary_band) FROM clean"""
+)

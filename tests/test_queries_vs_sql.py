@@ -9,9 +9,12 @@ import pytest
 from tests.helpers import assert_same
 from recordclean.plans import (
     clean_sql,
+    feed_jobs,
+    feed_sql,
     history_jobs,
     history_sql,
     jobs,
+    load_jobs,
     org_jobs,
     org_sql,
     quality_jobs,
@@ -28,6 +31,8 @@ PAIRS = [
     (history_jobs, history_sql),
     (roster_jobs, roster_sql),
     (org_jobs, org_sql),
+    (load_jobs, report_sql),
+    (feed_jobs, feed_sql),
 ]
 
 
