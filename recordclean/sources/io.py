@@ -48,16 +48,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_raw_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = RAW_SCHEMA) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: T.StructType | None = RAW_SCHEMA,
+    keep_file_order: bool = False,
+) -> DataFrame:
     """Read header CSV extracts with every column as a string.
 
     With the default fixed schema, columns are taken by position; short records are
     padded with NULL and extra fields dropped. Empty and ``""`` fields are NULL.
+
+    ``keep_file_order`` adds ``src_file`` and ``file_order`` so "the first row of a key"
+    can mean the first in the file: with quoted line breaks allowed each file is read
+    by one task, in order, so the id Spark assigns at the scan increases along the file.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    if keep_file_order:
+        df = df.select("*", F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("file_order"))
+    return df
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
