@@ -27,13 +27,19 @@ def check_primary_key(df: DataFrame, keys: Sequence[str] = ("employee_id",)) ->
 
 
 def check_unique(df: DataFrame, column: str = "email", id_column: str = "employee_id") -> DataFrame:
-    """Non-NULL values held by two or more rows, with the sorted distinct ids holding them."""
-    return (
-        df.filter(F.col(column).isNotNull())
+    """Non-NULL values held by two or more rows, with the sorted distinct ids holding them.
+
+    Values are counted first (combined map-side); ids are gathered only for the repeated
+    values, so the common case of a unique value never builds a list.
+    """
+    present = df.filter(F.col(column).isNotNull())
+    repeated = present.groupBy(column).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    ids = (
+        present.join(repeated.select(column), column, "left_semi")
         .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_set(id_column)).alias("ids"))
-        .filter(F.col("rows") > 1)
+        .agg(F.sort_array(F.collect_set(id_column)).alias("ids"))
     )
+    return repeated.join(ids, column).select(column, "rows", "ids")
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str] = NOT_NULL_COLUMNS, id_column: str = "employee_id") -> DataFrame:
