@@ -89,3 +89,19 @@ def test_repair_profile_on_sample_rows(spark):
     assert out["E006"].salary == 50000 and out["E007"].salary_band == "Senior" and out["E007"].experience_years == 7
     assert out["E001"].salary_band == "Mid" and out["E001"].is_valid and not out["E008"].is_valid
     assert out["E001"].processed_at == dt.datetime(2026, 3, 24, 10, 0)
+
+
+def test_dedupe_compares_raw_id_text(spark):
+    # Made-up rows: ids '007' and '7' are different texts; two NULL ids count as one.
+    base = ("n", "l", "a@b.co", "2020-01-01", "t", "d", "1", None, None, None, None, None, None, "Active")
+    rows = [("007",) + base, ("7",) + base, (None,) + base, (None,) + base]
+    df = spark.createDataFrame(rows, RAW_SCHEMA).withColumn("line", F.monotonically_increasing_id())
+    result = clean_employees(df, "2027-01-01", order_by=("line",))
+    assert result.deduplicated.count() == 3
+    assert sorted(r.employee_id for r in result.clean.collect()) == [7, 7]
+
+
+def test_order_report_puts_nulls_like_a_database(spark):
+    df = spark.createDataFrame([(1,), (None,), (3,)], "v int")
+    assert [r.v for r in reports.order_report(df, "v").collect()] == [1, 3, None]
+    assert [r.v for r in reports.order_report(df, "v", descending=True).collect()] == [None, 3, 1]
