@@ -57,7 +57,9 @@ class DirtProfile:
 
 
 def _pick(values: Sequence[str], index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
+    # The explicit NULL guard matters: the optimizer may rewrite a lookup into a literal
+    # array as a CASE chain whose last branch would catch a NULL index.
+    return F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int")))
 
 
 def _every(k: Column, n: int, r: int = 0) -> Column:

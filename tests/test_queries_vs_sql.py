@@ -22,6 +22,8 @@ from recordclean.plans import (
     report_sql,
     roster_jobs,
     roster_sql,
+    synth_jobs,
+    synth_sql,
 )
 
 PAIRS = [
@@ -33,6 +35,7 @@ PAIRS = [
     (org_jobs, org_sql),
     (load_jobs, report_sql),
     (feed_jobs, feed_sql),
+    (synth_jobs, synth_sql),
 ]
 
 
