@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from recordclean.plans.clean_sql import CLEAN_COLUMNS_SQL, FLAG_SQL, REASON_SQL, VERSIONS_CTE, int_id_sql, over_clean
+from recordclean.plans.clean_sql import (
+    CLEAN_COLUMNS_SQL,
+    CLEAN_SELECT_SQL,
+    FLAG_SQL,
+    REASON_SQL,
+    VERSIONS_CTE,
+    int_id_sql,
+    over_clean,
+)
 
 _W = "PARTITION BY employee_id ORDER BY extracted_at, src_file, src_line"
 
@@ -125,3 +133,9 @@ INCREMENTAL_EXTRACT_LOAD_SQL = UPSERT_CLEAN_INTO_CURRENT_SQL.replace(
     "SELECT * FROM employees_raw\n",
     "SELECT * FROM employees_raw WHERE received_at > TIMESTAMP '2026-12-01 00:00:00' AND received_at <= TIMESTAMP '2027-01-01 00:00:00'\n",
 ).replace("TIMESTAMP '2027-01-01 02:00:00'", "TIMESTAMP '2027-01-01 00:00:00'")
+
+# Clean rows of quarantined records that pass the rules at 2027-01-01.
+RELEASED_REJECTS_CLEANED_SQL = (
+    REJECTS_REPLAY_SQL.split(" SELECT pick.i AS raw_employee_id")[0]
+    + f" SELECT {CLEAN_SELECT_SQL} FROM f1 WHERE _reject_reason IS NULL"
+)
