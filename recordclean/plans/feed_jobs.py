@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
+from recordclean.operators.validate import clean_accepted, quarantine_rows, split_valid
 from recordclean.plans.jobs import DEFAULT_RUN_TS
 from recordclean.plans.pipeline import DEFAULT_AS_OF, clean_employees
 from recordclean.sources import feeds
@@ -58,22 +61,23 @@ def load_feed(
     rows = feeds.ingest(first).join(arrivals, "file_id")
     result = clean_employees(rows, as_of, order_by=("received_at", "file_id", "line"), keep=("file_id",))
     flagged = result.flagged.checkpoint(eager=True)
-    from recordclean.operators.validate import clean_accepted, quarantine_rows, split_valid
-
     accepted, rejected = split_valid(flagged)
     io.write_snapshot(clean_accepted(accepted, as_of), clean_path)
     try:
         done = spark.read.parquet(state_path).select("file_id")
-    except Exception:  # first run: nothing recorded yet
+    except AnalysisException:  # first run: nothing recorded yet
         done = spark.createDataFrame([], "file_id bigint")
     new_files = first.select("file_id").join(done, "file_id", "left_anti").checkpoint(eager=True)
-    batch = new_files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list(F.col("file_id").cast("string"))), ","), 256)).first()[0]
-    if batch is None:
+    # Name the batch by its set of files without gathering them: the count and the XOR of
+    # their hashes do not depend on order and are combined map-side.
+    count, digest = new_files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_id"))).first()
+    if count == 0:
         return
+    batch = f"{count}-{digest & 0xFFFFFFFFFFFFFFFF:016x}"
     new_rejects = rejected.join(new_files, "file_id", "left_semi")
     stamped = quarantine_rows(new_rejects).withColumn("rejected_at", F.lit(run_ts).cast("timestamp_ntz"))
     (
-        stamped.withColumn("load_batch", F.lit(batch[:16]))
+        stamped.withColumn("load_batch", F.lit(batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_batch")

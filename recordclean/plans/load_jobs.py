@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,7 @@ def incremental_load(
     """
     try:
         mark = spark.read.parquet(state_path).agg(F.max("loaded_until")).first()[0]
-    except Exception:  # no run has finished yet
+    except AnalysisException:  # no run has finished yet
         mark = None
     start = max(since, mark) if mark is not None else since
     batch = raw.filter((F.col("received_at") > F.lit(start)) & (F.col("received_at") <= F.lit(until)))

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.functions.columns import parse_id
+from recordclean.operators.constraints import violation_summary
 from recordclean.functions.rules import Rule
 from recordclean.operators.dedupe import dedupe_by_key, drop_repeated_lines
 from recordclean.operators.validate import clean_accepted, flag_rows, quarantine_rows, split_valid
 from recordclean.schemas import EXTRACT_ORDER
+from recordclean.sources.io import append_rejects, stage, write_snapshot
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -122,13 +124,10 @@ def run_load(
     The flagged survivors are staged once as Parquet under the shared checkpoint folder,
     so the two writes read them instead of repeating the dedupe shuffle, and a lost
     executor only costs a re-read. The raw row count is a separate count of the input,
-    which Parquet answers from file footers. Both
-    writes are Parquet: the clean table is replaced in one overwrite and the rejects are
-    appended with ``rejected_at`` (a rerun appends them again).
+    which Parquet answers from file footers. Both writes are Parquet: the clean table is
+    replaced in one overwrite and the rejects are appended with ``rejected_at`` (a rerun
+    appends them again).
     """
-    from recordclean.operators.constraints import violation_summary
-    from recordclean.sources.io import append_rejects, stage, write_snapshot
-
     raw_rows = raw.agg(F.count(F.lit(1))).first()[0]
     flagged = stage(flag_rows(dedupe_by_key(raw, ["employee_id"], order_by), as_of), "flagged")
     accepted, rejected_flagged = split_valid(flagged)
