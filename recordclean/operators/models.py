@@ -104,7 +104,7 @@ def impute_salaries(
     gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=20, maxDepth=5, seed=seed)
     model: PipelineModel = Pipeline(stages=[*_categoricals(categorical), features, gbt]).fit(fit_part)
     model.write().overwrite().save(f"{model_path}/gbt")
-    overall = train.agg(F.percentile("label", F.lit(0.5))).first()[0] or 0.0
+    overall = train.agg(F.percentile_approx("label", 0.5, 10000)).first()[0] or 0.0
     medians = _department_medians(train.withColumn("salary", F.col("label")))
     medians.write.mode("overwrite").parquet(f"{model_path}/department_medians")
 
