@@ -125,18 +125,18 @@ def upsert(target: DataFrame, new_rows: DataFrame, run_ts: dt.datetime | str, ke
     keyless = target.filter(F.col(key).isNull()).select(*CLEAN_COLUMNS, *AUDIT_COLUMNS)
     t = target.filter(F.col(key).isNotNull()).alias("t")
     n = new_rows.alias("n")
-    joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "left")
-    matched = F.col(f"n.{key}").isNotNull()
+    # One full outer join gives matched rows (updated in place), target-only rows (kept)
+    # and new-only rows (inserted).
+    joined = t.join(n, F.col(f"t.{key}") == F.col(f"n.{key}"), "full_outer")
+    in_target = F.col(f"t.{key}").isNotNull()
+    in_new = F.col(f"n.{key}").isNotNull()
     changed = ~_same("t", "n", CLEAN_COLUMNS)
-    kept = joined.select(
-        *[F.when(matched, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in CLEAN_COLUMNS],
-        F.col("t.created_at").alias("created_at"),
-        F.when(matched & changed, ts).otherwise(F.col("t.updated_at")).alias("updated_at"),
-    )
-    inserted = new_rows.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti").select(
-        *CLEAN_COLUMNS, ts.alias("created_at"), ts.alias("updated_at")
+    merged = joined.select(
+        *[F.when(in_new, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in CLEAN_COLUMNS],
+        F.when(in_target, F.col("t.created_at")).otherwise(ts).alias("created_at"),
+        F.when(in_target & in_new & changed, ts).when(in_target, F.col("t.updated_at")).otherwise(ts).alias("updated_at"),
     )
-    return kept.unionByName(keyless).unionByName(inserted)
+    return merged.unionByName(keyless)
 
 
 def change_log(target: DataFrame, new_rows: DataFrame, key: str = "employee_id") -> DataFrame:
