@@ -103,10 +103,10 @@ def impute_salaries(
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=20, maxDepth=5, seed=seed)
     model: PipelineModel = Pipeline(stages=[*_categoricals(categorical), features, gbt]).fit(fit_part)
-    model.write().overwrite().save(f"{model_path}/gbt")
+    model.write().save(f"{model_path}/gbt")
     overall = train.agg(F.percentile_approx("label", 0.5, 10000)).first()[0] or 0.0
     medians = _department_medians(train.withColumn("salary", F.col("label")))
-    medians.write.mode("overwrite").parquet(f"{model_path}/department_medians")
+    medians.write.parquet(f"{model_path}/department_medians")
 
     def mae(frame: DataFrame, col: str) -> float:
         return frame.agg(F.avg(F.abs(F.col(col) - F.col("label")))).first()[0] or 0.0
@@ -128,7 +128,7 @@ def impute_salaries(
     log.info("salary fill held-out MAE %.2f, department-median MAE %.2f, model used: %s", report.model_mae, report.baseline_mae, use_model)
     clean.sparkSession.createDataFrame(
         [(report.model_mae, report.baseline_mae, report.used_model)], "heldout_mae double, baseline_mae double, model_used boolean"
-    ).write.mode("overwrite").parquet(f"{model_path}/heldout_report")
+    ).write.parquet(f"{model_path}/heldout_report")
     missing = data.filter(F.col("label").isNull())
     return predict(missing).select("employee_id", "predicted_salary"), report
 
@@ -163,7 +163,7 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     assembler = VectorAssembler(inputCols=["department_vec", *numeric], outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[*_categoricals(categorical), assembler, lr]).fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     auc = roc_auc(model.transform(test).select(vector_to_array("probability")[1].alias("score"), "label"), "score", "label")
     log.info("attrition model held-out ROC AUC %.3f", auc)
 

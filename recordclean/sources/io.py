@@ -112,8 +112,8 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, st
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV files that read back to the same rows with :func:`read_csv`."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write header CSV files to a new folder; they read back to the same rows with :func:`read_csv`."""
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -129,7 +129,7 @@ def write_clustered(
     sort_by: Sequence[str] = ("status", "salary_band", "hire_date"),
     max_records_per_file: int = 1_000_000,
 ) -> None:
-    """Write Parquet partitioned by one column and sorted within files by others.
+    """Write Parquet to a new folder, partitioned by one column and sorted within files by others.
 
     A range repartition on the partition and sort columns spreads a hot partition value
     (one department may hold a quarter of the rows) over several writer tasks, and the
@@ -138,8 +138,7 @@ def write_clustered(
     keys = [partition_by, *sort_by]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (
-        laid_out.write.mode("overwrite")
-        .option("maxRecordsPerFile", max_records_per_file)
+        laid_out.write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_by)
         .parquet(path)
     )

@@ -28,15 +28,32 @@ def outcome_counts(raw_stream: DataFrame, as_of: dt.date | str) -> DataFrame:
 def start_outcome_counts(
     raw_stream: DataFrame, result_path: str, checkpoint: str, as_of: dt.date | str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the outcome counts in the state store; each micro-batch replaces the result table."""
+    """Keep the outcome counts in the state store; each micro-batch publishes the full table.
+
+    Every batch writes its own ``batch_id`` partition (rewritten only when that batch is
+    replayed after a restart); :func:`latest_outcome_counts` reads the newest one.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(result_path)
+        )
 
     writer = outcome_counts(raw_stream, as_of).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(publish), available_now).start()
 
 
+def latest_outcome_counts(spark: SparkSession, result_path: str) -> DataFrame:
+    """The outcome counts as published by the newest micro-batch."""
+    published = spark.read.parquet(result_path)
+    newest = published.agg(F.max("batch_id")).scalar()
+    return published.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 def start_hourly_arrivals(raw_stream: DataFrame, log_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Log, per micro-batch, hourly row counts and the distinct files and ids seen per hour.
 
