@@ -72,6 +72,18 @@ def salary_changes(versions: DataFrame) -> DataFrame:
     )
 
 
+def manager_changes(versions: DataFrame) -> DataFrame:
+    """Each change of manager between consecutive versions of an employee (NULL is a value)."""
+    paired = with_previous(versions, "employee_id", EXTRACT_ORDER, ["manager_id"], bucket=extract_day())
+    moved = paired.filter(F.col("prev_exists") & ~F.col("prev_manager_id").eqNullSafe(F.col("manager_id")))
+    return moved.select(
+        "employee_id",
+        F.col("extracted_at").alias("changed_at"),
+        F.col("prev_manager_id").alias("old_manager_id"),
+        F.col("manager_id").alias("new_manager_id"),
+    )
+
+
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Counts of moves between statuses across consecutive versions (NULL is a status)."""
     paired = with_previous(versions, "employee_id", EXTRACT_ORDER, ["status"], bucket=extract_day())

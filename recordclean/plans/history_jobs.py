@@ -26,6 +26,11 @@ def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.salary_changes(versions(spark, data_dir))
 
 
+def manager_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of manager between consecutive accepted versions of an employee."""
+    return H.manager_changes(versions(spark, data_dir))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.status_transitions(versions(spark, data_dir))
 

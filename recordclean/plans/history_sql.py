@@ -32,6 +32,13 @@ FROM (SELECT employee_id, extracted_at AS changed_at, lag(salary) OVER ({_W}) AS
 WHERE old_salary IS NOT NULL AND old_salary <> new_salary
 """
 
+MANAGER_CHANGE_EVENTS_SQL = VERSIONS_CTE + f"""
+SELECT employee_id, changed_at, old_manager_id, new_manager_id FROM (
+  SELECT employee_id, extracted_at AS changed_at, lag(manager_id) OVER ({_W}) AS old_manager_id, manager_id AS new_manager_id,
+         row_number() OVER ({_W}) > 1 AS has_prev FROM versions)
+WHERE has_prev AND old_manager_id IS DISTINCT FROM new_manager_id
+"""
+
 STATUS_TRANSITIONS_SQL = VERSIONS_CTE + f"""
 SELECT from_status, to_status, COUNT(*) AS transitions FROM (
   SELECT lag(status) OVER ({_W}) AS from_status, status AS to_status, row_number() OVER ({_W}) > 1 AS has_prev FROM versions)
