@@ -57,6 +57,22 @@ def type2_history(versions: DataFrame, tracked: Sequence[str] = ("department", "
     )
 
 
+def headcount_over_time(history: DataFrame) -> DataFrame:
+    """Employees per department after each extract day, from type-2 periods.
+
+    Each period adds one to its department on the day it opens and removes one on the
+    day it closes; a running sum of these daily deltas per department gives the count
+    after every day with a change, without expanding periods into days.
+    """
+    opens = history.select("department", F.to_date("valid_from").alias("day"), F.lit(1).alias("d"))
+    closes = history.filter(F.col("valid_to").isNotNull()).select(
+        "department", F.to_date("valid_to").alias("day"), F.lit(-1).alias("d")
+    )
+    daily = opens.unionByName(closes).groupBy("department", "day").agg(F.sum("d").alias("delta"))
+    running = Window.partitionBy("department").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("department", "day", F.sum("delta").over(running).cast("bigint").alias("headcount"))
+
+
 def salary_changes(versions: DataFrame) -> DataFrame:
     """Each change of salary between consecutive versions that carry a salary."""
     with_salary = versions.filter(F.col("salary").isNotNull())

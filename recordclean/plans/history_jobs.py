@@ -22,6 +22,11 @@ def scd2_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.type2_history(versions(spark, data_dir))
 
 
+def department_headcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose current version is in each department, after every extract day with a change."""
+    return H.headcount_over_time(scd2_employee_history(spark, data_dir))
+
+
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.salary_changes(versions(spark, data_dir))
 

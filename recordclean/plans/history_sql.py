@@ -25,6 +25,15 @@ SELECT employee_id, extracted_at AS valid_from, lead(extracted_at) OVER ({_W}) A
 FROM marked WHERE start
 """
 
+DEPARTMENT_HEADCOUNT_BY_DAY_SQL = f"""
+WITH h AS ({SCD2_EMPLOYEE_HISTORY_SQL}),
+d AS (
+  SELECT department, valid_from::DATE AS day, 1 AS delta FROM h
+  UNION ALL SELECT department, valid_to::DATE, -1 FROM h WHERE valid_to IS NOT NULL),
+s AS (SELECT department, day, SUM(delta) AS delta FROM d GROUP BY ALL)
+SELECT department, day, SUM(delta) OVER (PARTITION BY department ORDER BY day)::BIGINT AS headcount FROM s
+"""
+
 SALARY_CHANGE_EVENTS_SQL = VERSIONS_CTE + f"""
 SELECT employee_id, changed_at, old_salary, new_salary, (new_salary::DOUBLE - old_salary::DOUBLE) / old_salary::DOUBLE * 100 AS change_pct
 FROM (SELECT employee_id, extracted_at AS changed_at, lag(salary) OVER ({_W}) AS old_salary, salary AS new_salary
