@@ -17,14 +17,17 @@ from recordclean.sources import io
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of arriving CSV files (one body per row)."""
     return io.read_table(spark, data_dir, "feed_files")
 
 
 def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data record of every arriving CSV file as fifteen string columns."""
     return feeds.ingest(feed_files(spark, data_dir))
 
 
 def feed_redelivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV files delivered more than once with the same name and body."""
     return feeds.redeliveries(feed_files(spark, data_dir))
 
 
@@ -36,6 +39,7 @@ def feed_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV records whose field count differs from their file's header."""
     return feeds.malformed(feed_files(spark, data_dir))
 
 

@@ -15,10 +15,12 @@ from recordclean.sources.io import read_table
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted raw version of every employee, cleaned, without the id dedupe."""
     return accepted_versions(raw_extract(spark, data_dir), DEFAULT_AS_OF)
 
 
 def scd2_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 periods of department, salary, manager and status per employee."""
     return H.type2_history(versions(spark, data_dir))
 
 
@@ -28,6 +30,7 @@ def department_headcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary change between consecutive accepted versions, with the relative raise."""
     return H.salary_changes(versions(spark, data_dir))
 
 
@@ -37,18 +40,22 @@ def manager_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of moves between statuses across consecutive accepted versions."""
     return H.status_transitions(versions(spark, data_dir))
 
 
 def latest_version_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest accepted version of every employee, cleaned."""
     return H.latest_versions(versions(spark, data_dir))
 
 
 def out_of_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows that arrived after a later-extracted row of the same id."""
     return H.out_of_order_rows(raw_extract(spark, data_dir))
 
 
 def departed_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the existing target found on no raw row, with their last department and status."""
     return H.departed(read_table(spark, data_dir, "employees_current"), raw_extract(spark, data_dir))
 
 
@@ -59,6 +66,7 @@ def new_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each id classified as inserted, updated, unchanged or missing against the existing target."""
     return H.change_log(read_table(spark, data_dir, "employees_current"), new_clean_rows(spark, data_dir))
 
 
@@ -68,18 +76,22 @@ def upsert_clean_into_current(spark: SparkSession, data_dir: str, run_ts: dt.dat
 
 
 def rejects_raw_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined JSON records unpacked into the raw columns and flags."""
     return Q.unpack_records(read_table(spark, data_dir, "rejects_log"))
 
 
 def rejects_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per quarantined record appended by several runs, with first and last run time."""
     return Q.collapse_reruns(read_table(spark, data_dir, "rejects_log"))
 
 
 def reject_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quarantine rows and distinct records per reason, with each reason's share of the day."""
     return Q.reason_trend(read_table(spark, data_dir, "rejects_log"))
 
 
 def rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct quarantined record re-checked at the reporting date; those that pass are released."""
     replayed = Q.replay(read_table(spark, data_dir, "rejects_log"), DEFAULT_AS_OF)
     return replayed.select("raw_employee_id", "raw_data", "old_reason", "new_reason", "released")
 

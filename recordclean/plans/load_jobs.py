@@ -33,18 +33,21 @@ def clean_employee_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written as header CSV files, read back with the clean schema."""
     path = f"{io.new_work_dir(spark, 'clean_csv_export')}/employees_clean_csv"
     io.write_csv(clean_rows(spark, data_dir), path)
     return io.read_csv(spark, path, CLEAN_SCHEMA)
 
 
 def clustered_clean_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table written partitioned by department and sorted, read back whole."""
     path = f"{io.new_work_dir(spark, 'clustered_clean_layout')}/employees_clean"
     io.write_clustered(clean_rows(spark, data_dir), path)
     return io.read_clustered(spark, path)
 
 
 def reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the four reporting views registered over the clean rows and rejects."""
     result = clean_employees(raw_extract(spark, data_dir), DEFAULT_AS_OF)
     views = io.register_views(spark, result.clean, result.rejected)
     return io.view_row_counts(spark, views)
@@ -84,6 +87,7 @@ def merge_into(spark: SparkSession, target: str, new_rows: DataFrame, run_ts: dt
 
 
 def upsert_clean_into_current(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """A copy of the existing target with the new clean rows merged in by id."""
     target = f"{io.new_work_dir(spark, 'upsert_clean_into_current')}/employees_clean"
     _copy_table(spark, data_dir, "employees_current", target)
     merge_into(spark, target, new_clean_rows(spark, data_dir), run_ts)
@@ -123,6 +127,7 @@ def incremental_extract_load(
     since: dt.datetime = dt.datetime(2026, 12, 1),
     until: dt.datetime = dt.datetime(2027, 1, 1),
 ) -> DataFrame:
+    """A copy of the existing target with rows that arrived in a time range cleaned and merged in."""
     work = io.new_work_dir(spark, "incremental_extract_load")
     target = f"{work}/employees_clean"
     _copy_table(spark, data_dir, "employees_current", target)
