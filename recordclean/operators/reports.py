@@ -184,7 +184,7 @@ def approx_salary_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select("department", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75", "p90"))])
 
 
-def reject_reason_counts(flagged: DataFrame, *group: str) -> list[Column]:
+def reject_reason_counts() -> list[Column]:
     """Per-reason counts of flagged rows, for use inside an aggregation."""
     reason = F.col("_reject_reason")
     return [
@@ -196,6 +196,6 @@ def reject_reason_counts(flagged: DataFrame, *group: str) -> list[Column]:
 
 def reject_rate_by_department(flagged: DataFrame) -> DataFrame:
     """Kept rows and rejects per reason for each raw department text."""
-    agg = flagged.groupBy("department").agg(F.count(F.lit(1)).alias("kept"), *reject_reason_counts(flagged))
+    agg = flagged.groupBy("department").agg(F.count(F.lit(1)).alias("kept"), *reject_reason_counts())
     rate = (F.col("missing") + F.col("invalid_email") + F.col("future")).cast("double") / F.col("kept")
     return agg.withColumn("reject_rate", rate)
