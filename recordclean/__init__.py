@@ -7,7 +7,7 @@ emails, money and dates, derives age, tenure and pay bands, checks table constra
 writes snapshots, appends and merges, and reports on the result.
 
 Everything is expressed with Spark's built-in column functions so that plans stay
-inside whole-stage code generation; no operator collects data to the driver.
+inside whole-stage code generation; no operator gathers rows on the driver.
 """
 
 from recordclean.plans.pipeline import CleanResult, clean_employees
