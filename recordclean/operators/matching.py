@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.operators.roster import matchable_email, roster_id
+from recordclean.sources.io import checkpoint_root
 
 
 def letters(c: str) -> Column:
@@ -75,6 +76,7 @@ def blocking_keys(records: DataFrame) -> DataFrame:
 
 def link_persons(records: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Assign every record the least record id of its connected component as ``person_id``."""
+    checkpoint_root(records.sparkSession)
     pairs = blocking_keys(records).checkpoint(eager=True)
     labels = records.select("record_id", F.col("record_id").alias("label"))
     for _ in range(max_rounds):

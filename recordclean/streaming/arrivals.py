@@ -62,7 +62,7 @@ def start_hourly_arrivals(raw_stream: DataFrame, log_path: str, checkpoint: str,
     """
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("received_at").cast("timestamp")).cast("timestamp_ntz").alias("window_start")
+        hour = F.window("received_at", "1 hour").start.alias("window_start")
         parts = batch.select(hour, "src_file", "employee_id")
         rows = parts.groupBy("window_start").agg(F.count(F.lit(1)).alias("n")).select(
             "window_start", F.lit("row").alias("kind"), F.lit(None).cast("string").alias("value"), "n"
@@ -88,7 +88,7 @@ def hourly_arrivals(spark: SparkSession, log_path: str) -> DataFrame:
         F.count_distinct(F.when(F.col("kind") == "file", F.col("value"))).alias("files"),
         F.count_distinct(F.when(F.col("kind") == "id", F.col("value"))).alias("ids"),
     )
-    end = (F.col("window_start").cast("timestamp") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz")
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     return agg.select("window_start", end.alias("window_end"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "files", "ids")
 
 
@@ -103,7 +103,8 @@ def start_extract_day_counts(
 
     The watermark trails the latest ``extracted_at`` seen by ``lateness``; a day's count
     is final and appended once the watermark passes the day's end, and a file extracted
-    before the watermark that arrives later is not counted.
+    before the watermark that arrives later is not counted. Watermarks need an instant,
+    so days follow the session time zone (UTC in practice).
     """
     counts = (
         raw_stream.withColumn("_event_time", F.col("extracted_at").cast("timestamp"))
