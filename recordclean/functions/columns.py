@@ -35,10 +35,14 @@ def as_date_literal(value: dt.date | str) -> Column:
 
 
 def as_timestamp_literal(value: dt.datetime | str) -> Column:
-    """A timestamp-without-zone literal from a ``datetime`` or an ISO string."""
+    """A timestamp-without-zone literal from a ``datetime`` or an ISO string.
+
+    Built from text, so neither the Python process's nor the session's time zone can
+    shift the wall-clock value.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def proper_name(c: ColumnOrName) -> Column:

@@ -121,7 +121,7 @@ def out_of_order_rows(raw: DataFrame) -> DataFrame:
     newer = Window.partitionBy("employee_id").orderBy(F.col("extracted_at").desc()).rowsBetween(Window.unboundedPreceding, -1)
     bound = per_time.select("employee_id", "extracted_at", F.min("_arrived").over(newer).alias("_newer_arrival"))
     marked = lines.join(bound, ["employee_id", "extracted_at"])
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("extracted_at").cast("timestamp"))) / 3.6e9
+    delay = F.timestamp_diff("MICROSECOND", F.col("extracted_at"), F.col("received_at")) / 3.6e9
     return marked.filter(F.col("_newer_arrival") < F.col("received_at")).select(
         "employee_id", "src_file", "src_line", "extracted_at", "received_at", delay.alias("delay_hours")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
 
+from recordclean.functions.columns import as_timestamp_literal
 from recordclean.operators.validate import clean_accepted, quarantine_rows, split_valid
 from recordclean.plans.jobs import DEFAULT_RUN_TS
 from recordclean.plans.pipeline import DEFAULT_AS_OF, clean_employees
@@ -79,7 +80,7 @@ def load_feed(
         return
     batch = f"{count}-{digest & 0xFFFFFFFFFFFFFFFF:016x}"
     new_rejects = rejected.join(new_files, "file_id", "left_semi")
-    stamped = quarantine_rows(new_rejects).withColumn("rejected_at", F.lit(run_ts).cast("timestamp_ntz"))
+    stamped = quarantine_rows(new_rejects).withColumn("rejected_at", as_timestamp_literal(run_ts))
     (
         stamped.withColumn("load_batch", F.lit(batch))
         .write.mode("overwrite")

@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordclean.functions.columns import as_timestamp_literal
 from recordclean.operators import constraints as K
 from recordclean.operators import history as H
 from recordclean.plans.history_jobs import new_clean_rows
@@ -114,10 +115,10 @@ def incremental_load(
     except AnalysisException:  # no run has finished yet
         mark = None
     start = max(since, mark) if mark is not None else since
-    batch = raw.filter((F.col("received_at") > F.lit(start)) & (F.col("received_at") <= F.lit(until)))
+    batch = raw.filter((F.col("received_at") > as_timestamp_literal(start)) & (F.col("received_at") <= as_timestamp_literal(until)))
     result = clean_employees(batch, as_of, keep=EXTRACT_ORDER)
     merge_into(spark, target, H.first_new_rows(result.clean), until)
-    state = spark.range(1).select(F.lit(until).cast("timestamp_ntz").alias("loaded_until"))
+    state = spark.range(1).select(as_timestamp_literal(until).alias("loaded_until"))
     state.write.mode("append").parquet(state_path)
 
 
