@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.functions import columns as C
+from recordclean.functions.rules import is_valid_email
+from recordclean.operators.reports import reject_reason_counts
 from recordclean.schemas import PROVENANCE_COLUMNS, RAW_COLUMNS
 
 
@@ -102,13 +104,10 @@ def file_scorecard(raw: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per extract file: rows, repeated lines, dedupe survivors and rejects per reason."""
     lines = raw.groupBy("src_file", "src_line").agg(F.count(F.lit(1)).alias("n"))
     per_file = lines.groupBy("src_file").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("_lines"))
-    reason = F.col("_reject_reason")
     survivors = flagged.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("survivors"),
-        F.count_if(reason == "Missing required field").alias("missing"),
-        F.count_if(reason == "Invalid email").alias("invalid_email"),
-        F.count_if(reason == "Future hire_date").alias("future"),
-        F.count_if(reason.isNull()).alias("accepted"),
+        *reject_reason_counts(),
+        F.count_if(F.col("_reject_reason").isNull()).alias("accepted"),
     )
     out = per_file.join(survivors, "src_file", "left")
     zero = F.lit(0).cast("bigint")
@@ -122,8 +121,6 @@ def file_scorecard(raw: DataFrame, flagged: DataFrame) -> DataFrame:
 
 def email_validity(raw: DataFrame) -> DataFrame:
     """Each raw row's email and whether it matches the address pattern."""
-    from recordclean.functions.rules import is_valid_email
-
     return raw.select("src_file", "src_line", "email", is_valid_email("email").alias("email_valid"))
 
 
