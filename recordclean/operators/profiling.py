@@ -119,6 +119,19 @@ def file_scorecard(raw: DataFrame, flagged: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_file(flagged: DataFrame) -> DataFrame:
+    """Quarantined survivors per extract file and reason, with the file's share rejected."""
+    per_reason = (
+        flagged.filter(F.col("_reject_reason").isNotNull())
+        .groupBy("src_file", F.col("_reject_reason").alias("rejection_reason"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    survivors = flagged.groupBy("src_file").agg(F.count(F.lit(1)).alias("_survivors"))
+    return per_reason.join(survivors, "src_file").select(
+        "src_file", "rejection_reason", "rows", (F.col("rows").cast("double") / F.col("_survivors")).alias("share")
+    )
+
+
 def email_validity(raw: DataFrame) -> DataFrame:
     """Each raw row's email and whether it matches the address pattern."""
     return raw.select("src_file", "src_line", "email", is_valid_email("email").alias("email_valid"))

@@ -91,6 +91,11 @@ def department_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.spelling_variants(raw_extract(spark, data_dir), "department")
 
 
+def quarantine_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rows per extract file and reason, to send bad files back to their producers."""
+    return P.quarantine_by_file(cleaned(spark, data_dir).flagged)
+
+
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows delivered more than once, identical in every column."""
     return P.exact_duplicates(raw_extract(spark, data_dir))

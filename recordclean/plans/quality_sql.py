@@ -117,3 +117,10 @@ CONSTRAINT_VIOLATION_SUMMARY_SQL = over_clean(
     + " + ".join(f"COUNT(*) FILTER (length({c}) > {n})" for c, n in _LIMITS.items())
     + " FROM clean)"
 )
+
+QUARANTINE_BY_SOURCE_FILE_SQL = over_clean(
+    """SELECT r.src_file, r.rejection_reason, r.rows, r.rows / s.n AS share FROM
+      (SELECT src_file, _reject_reason AS rejection_reason, COUNT(*) AS rows FROM flagged
+       WHERE _reject_reason IS NOT NULL GROUP BY ALL) r
+      JOIN (SELECT src_file, COUNT(*) AS n FROM flagged GROUP BY src_file) s ON r.src_file = s.src_file"""
+)
