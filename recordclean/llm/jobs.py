@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from recordclean.llm.near_dedup import near_duplicate_groups
+from recordclean.llm.quality_rules import judge
 from recordclean.llm.token_files import read_token_index, write_token_files
 from recordclean.sources.io import new_work_dir, read_table
 
@@ -26,3 +27,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share at least three quarters of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document by the quality rules."""
+    return judge(read_table(spark, sf_dir, "documents"))
