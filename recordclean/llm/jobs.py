@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recordclean.llm.byte_pairs import decode_texts, encode_texts
 from recordclean.llm.near_dedup import near_duplicate_groups
 from recordclean.llm.quality_rules import judge
 from recordclean.llm.token_files import read_token_index, write_token_files
@@ -32,3 +34,15 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by the quality rules."""
     return judge(read_table(spark, sf_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give the digests of both."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = decode_texts(encode_texts(read_table(spark, sf_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -111,6 +111,19 @@ def find_words(texts: Texts) -> Words:
     return Words(start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def words_with_blanks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, counting the white space before it, and each text's first word.
+
+    White space at the end of a text counts as a word.
+    """
+    words = find_words(texts)
+    starts = np.concatenate([[0], words.end[:-1]]) if len(words.end) else words.end
+    full = np.flatnonzero(np.diff(texts.offsets) > 0)
+    begins = np.unique(np.concatenate([starts, words.end, texts.offsets[full]]))
+    begins = begins[begins < len(texts.data)].astype(np.int64)
+    return begins, np.searchsorted(begins, texts.offsets)
+
+
 def range_hashes(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they stand.
 

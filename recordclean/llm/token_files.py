@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordclean.llm import simple8b
-from recordclean.llm.text_arrays import Texts, find_words, range_hashes, slices, text_bytes
+from recordclean.llm.text_arrays import range_hashes, slices, text_bytes, words_with_blanks
 
 #: Bytes of text behind one block of documents.
 BLOCK_BYTES = 16 << 20
@@ -88,7 +88,7 @@ class TextEncoder:
         if not self.by_word or _OTHER_SPACE.search(whole):
             ids = self.whole([t or "" for t in texts.to_pylist()])
             return np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids], np.int64)
-        start, first = _with_blanks_before(found)
+        start, first = words_with_blanks(found)
         end = np.append(start[1:], len(found.data))
         _, chosen, word = np.unique(range_hashes(found, start, end), return_index=True, return_inverse=True)
         raw = found.data.tobytes()
@@ -102,19 +102,6 @@ class TextEncoder:
         return ids[taken], np.diff(np.append(before, size.sum())[first])
 
 
-def _with_blanks_before(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word begins, counting the white space before it, and each text's first word.
-
-    White space at the end of a text counts as a word.
-    """
-    words = find_words(texts)
-    starts = np.concatenate([[0], words.end[:-1]]) if len(words.end) else words.end
-    full = np.flatnonzero(np.diff(texts.offsets) > 0)
-    begins = np.unique(np.concatenate([starts, words.end, texts.offsets[full]]))
-    begins = begins[begins < len(texts.data)].astype(np.int64)
-    return begins, np.searchsorted(begins, texts.offsets)
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
