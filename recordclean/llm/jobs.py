@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordclean.llm.byte_pairs import decode_texts, encode_texts
+from recordclean.llm.mixing import mixture
 from recordclean.llm.near_dedup import near_duplicate_groups
 from recordclean.llm.quality_rules import judge
+from recordclean.llm.repeated_passages import find_repeats
 from recordclean.llm.token_files import read_token_index, write_token_files
 from recordclean.sources.io import new_work_dir, read_table
 
@@ -46,3 +48,13 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document or place already holds."""
+    return find_repeats(read_table(spark, sf_dir, "documents")).drop("version")
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document a mix takes that weighs sources 3, 1, 2 in turn."""
+    return mixture(read_table(spark, sf_dir, "documents"))

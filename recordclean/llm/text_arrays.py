@@ -136,6 +136,14 @@ def range_hashes(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool =
     return mix(moved + (end - start).astype(np.uint64) * np.uint64(_PLACE[0]))
 
 
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``hashes[first:last]``, order included."""
+    n = len(hashes)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(hashes * _power_table(_BASE, n), out=sums[1:])
+    return mix((sums[last] - sums[first]) * _power_table(_INVERSE, n + 1)[first] + (last - first).astype(np.uint64))
+
+
 def shingles(hashes: np.ndarray, words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and the offsets between texts.
 
