@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.llm.components import connected_components
+from recordclean.llm.prefilter import likely_matches
 from recordclean.llm.superminhash import band_hashes, signatures
 from recordclean.llm.text_arrays import find_words, range_hashes, shingles, slices, text_bytes
 from recordclean.sources.io import stage
@@ -218,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .mapInArrow(_promising(percent / 100), "tile long, member long")
     )
     wanted = stage(wanted, "candidates")
-    fetched = texts.join(wanted.select("member").distinct(), F.col("doc_id") == F.col("member"), "left_semi").dropDuplicates(["doc_id"])
+    fetched = likely_matches(texts, "doc_id", wanted, "member").join(wanted.select("member").distinct(), F.col("doc_id") == F.col("member"), "left_semi").dropDuplicates(["doc_id"])
     links = (
         wanted.join(fetched, F.col("doc_id") == F.col("member"))
         .select("tile", "member", "text")
