@@ -12,6 +12,7 @@ from recordclean.llm.mixing import mixture
 from recordclean.llm.near_dedup import near_duplicate_groups
 from recordclean.llm.quality_rules import judge
 from recordclean.llm.repeated_passages import find_repeats
+from recordclean.llm.syncmers import compare_with_edits
 from recordclean.llm.token_files import read_token_index, write_token_files
 from recordclean.sources.io import new_work_dir, read_table
 
@@ -58,3 +59,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document a mix takes that weighs sources 3, 1, 2 in turn."""
     return mixture(read_table(spark, sf_dir, "documents"))
+
+
+def edited_text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, and tell both from the next document."""
+    return compare_with_edits(read_table(spark, sf_dir, "documents"))
