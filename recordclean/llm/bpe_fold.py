@@ -11,11 +11,12 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from recordclean.llm.expressions import let
+
 BUCKETS = 1 << 14
 NO_RANK = (1 << 31) - 1
 
@@ -35,11 +36,6 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets, ensure_ascii=False)), "array<map<string,int>>")
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _rank(table: Column, token: Column) -> Column:
     bucket = F.get(table, (F.crc32(token.cast("binary")) % BUCKETS).cast("int"))
     return F.coalesce(F.try_element_at(bucket, token), F.lit(NO_RANK))
@@ -62,14 +58,14 @@ def merged_ids(word: Column, table: Column) -> Column:
 
     def step(state: Column, _: Column) -> Column:
         parts, ranks = state["parts"], state["ranks"]
-        merged = lambda least: _let(
-            F.array_position(ranks, least).cast("int"), lambda at: _let(F.concat(F.get(parts, at - 1), F.get(parts, at)), lambda made: merge(parts, ranks, at, made))
+        merged = lambda least: let(
+            F.array_position(ranks, least).cast("int"), lambda at: let(F.concat(F.get(parts, at - 1), F.get(parts, at)), lambda made: merge(parts, ranks, at, made))
         )
-        return _let(F.array_min(ranks), lambda least: F.when(least < NO_RANK, merged(least)).otherwise(state))
+        return let(F.array_min(ranks), lambda least: F.when(least < NO_RANK, merged(least)).otherwise(state))
 
     def fold(letters: Column) -> Column:
         pairs = F.zip_with(F.slice(letters, 1, F.size(letters) - 1), F.slice(letters, 2, F.size(letters)), lambda a, b: _rank(table, F.concat(a, b)))
         start = F.struct(letters.alias("parts"), pairs.alias("ranks"))
         return F.aggregate(letters, start, step, lambda s: F.transform(s["parts"], lambda p: _rank(table, p)))
 
-    return _let(letters, fold)
+    return let(letters, fold)

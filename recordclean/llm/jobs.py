@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordclean.llm.byte_pairs import decode_texts, encode_texts
+from recordclean.llm.licenses import scan_licenses
 from recordclean.llm.mixing import mixture
 from recordclean.llm.near_dedup import near_duplicate_groups
+from recordclean.llm.page_text import extract_pages
 from recordclean.llm.quality_rules import judge
 from recordclean.llm.repeated_passages import find_repeats
 from recordclean.llm.syncmers import compare_with_edits
@@ -64,3 +66,13 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 def edited_text_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint every document and an edited copy, and tell both from the next document."""
     return compare_with_edits(read_table(spark, sf_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices that the documents hold."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return extract_pages(read_table(spark, sf_dir, "pages"))

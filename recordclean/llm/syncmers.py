@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordclean.llm.expressions import let
 from recordclean.llm.prefilter import likely_matches
 from recordclean.sources.io import stage
 
@@ -37,7 +38,7 @@ def anchors(text: Column) -> Column:
         short = F.when(F.size(h) == 0, F.array().cast("array<int>")).otherwise(F.array(F.hash(h)))
         return F.when(F.size(h) < RUN_WORDS, short).otherwise(F.array_distinct(F.array_compact(chosen)))
 
-    return F.get(F.transform(F.array(hashes), choose), F.lit(0))
+    return let(hashes, choose)
 
 
 def likeness(a: Column, b: Column) -> Column:
