@@ -12,6 +12,7 @@ from recordclean.llm.licenses import scan_licenses
 from recordclean.llm.mixing import mixture
 from recordclean.llm.near_dedup import near_duplicate_groups
 from recordclean.llm.page_text import extract_pages
+from recordclean.llm.perplexity import judge_perplexity
 from recordclean.llm.quality_rules import judge
 from recordclean.llm.repeated_passages import find_repeats
 from recordclean.llm.syncmers import compare_with_edits
@@ -76,3 +77,9 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     return extract_pages(read_table(spark, sf_dir, "pages"))
+
+
+def trusted_text_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge documents by a language model of those labelled as good and not toxic."""
+    trusted = read_table(spark, sf_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return judge_perplexity(read_table(spark, sf_dir, "documents"), trusted)
