@@ -9,11 +9,11 @@ bounded sample are merged beforehand; they only save work, the result is the sam
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +98,25 @@ def _common_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(np.bincount(codes, minlength=len(pieces)))], names=["piece", "n"])
 
 
-def common_piece_ids(docs: DataFrame, table, rows: int = SAMPLE_ROWS, pieces: int = COMMON_PIECES) -> dict[str, bytes]:
-    """Merged ids of the commonest pieces of at most ``rows`` texts, at most ``pieces`` of them."""
-    counted = docs.select("text").limit(rows).mapInArrow(_common_pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+def common_piece_ids(docs: DataFrame, table, rows: int = SAMPLE_ROWS, pieces: int = COMMON_PIECES) -> tuple[pa.Array, pa.Array]:
+    """The commonest pieces of about ``rows`` texts, at most ``pieces`` of them, and their merged ids as bytes."""
+    sample = docs.select("text").sample(min(1.0, rows / max(1, docs.count())), seed=1)
+    counted = sample.mapInArrow(_common_pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     common = counted.filter((F.col("n") > 1) & (F.octet_length("piece") <= LONG_PIECE)).orderBy(F.desc("n"), "piece").limit(pieces)
-    found = common.repartition(16).select("piece", merged_ids(F.col("piece"), table).alias("ids")).toArrow()
-    return {p: np.array(i, "<u4").tobytes() for p, i in zip(found["piece"].to_pylist(), found["ids"].to_pylist())}
+    found = common.repartition(16).select("piece", merged_ids(F.col("piece"), table).alias("ids")).toArrow().combine_chunks()
+    if not found.num_rows:
+        return pa.array([], pa.string()), pa.array([], pa.binary())
+    ids = found["ids"].combine_chunks()
+    ids = ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids
+    # The ids lie end to end in memory, so their bytes only need new offsets.
+    offsets = (ids.offsets.to_numpy() * 4).astype(np.int32)
+    raw = pa.py_buffer(ids.values.to_numpy().astype("<u4").tobytes())
+    return pa.array(found["piece"].to_pylist(), pa.string()), pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets.tobytes()), raw])
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    """A column of one row, which holds all values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -119,22 +132,20 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     known = spark.sparkContext.broadcast((common_piece_ids(texts, table), ranks))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, by_rank = known.value
+        (common, common_ids), by_rank = known.value
         for batch in batches:
             for part in slices(batch, limit=BATCH_BYTES):
-                codes, counts, pieces = piece_codes(part.column("text"))
-                ids = [common.get(p) for p in pieces]
-                for i, p in enumerate(pieces):
-                    if ids[i] is None and len(p) * 4 > LONG_PIECE and len(raw := p.encode()) > LONG_PIECE:
-                        ids[i] = np.array(merge_long(raw, by_rank), "<u4").tobytes()
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                        "counts": pa.array([counts.tobytes()], pa.binary()),
-                        "codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
-                        "known": pa.array([ids], pa.list_(pa.binary())),
-                        "rare": pa.array([[p for p, i in zip(pieces, ids) if i is None]], pa.list_(pa.string())),
-                    }
+                codes, counts, found = piece_codes(part.column("text"))
+                pieces = pa.array(found, pa.string())
+                ids = common_ids.take(pc.index_in(pieces, value_set=common))
+                long = pc.and_(pc.is_null(ids), pc.greater(pc.binary_length(pieces), LONG_PIECE))
+                if pc.any(long).as_py():
+                    merged = [np.array(merge_long(p.encode(), by_rank), "<u4").tobytes() for p in pieces.filter(long).to_pylist()]
+                    ids = pc.replace_with_mask(ids, long, pa.array(merged, pa.binary()))
+                packed = [pa.array([x.tobytes()], pa.binary()) for x in (counts, codes.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(
+                    [_one_list(part.column("doc_id")), *packed, _one_list(ids), _one_list(pieces.filter(pc.is_null(ids)))],
+                    names=["doc_ids", "counts", "codes", "known", "rare"],
                 )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,8 +127,21 @@ def words_with_blanks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def range_hashes(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes give equal hashes wherever they stand.
 
-    ``lower`` reads A-Z as a-z.
+    ``lower`` reads A-Z as a-z. Ranges ascend; long data is worked off in slices, since the
+    sums take many times its size.
     """
+    n = len(texts.data)
+    if n > 2 * SLICE_BYTES and len(start) > 1:
+        cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, n, SLICE_BYTES)), len(start)))
+        parts = []
+        for a, b in zip(cuts, cuts[1:]):
+            own = Texts(texts.data[start[a] : end[b - 1]], texts.offsets)
+            parts.append(range_hashes(own, start[a:b] - start[a], end[a:b] - start[a], lower) if b - a < len(start) else _hashes(own, start - start[0], end - start[0], lower))
+        return np.concatenate(parts)
+    return _hashes(texts, start, end, lower)
+
+
+def _hashes(texts: Texts, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
     n = len(texts.data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER if lower else _AS_IS)[texts.data] * _power_table(_BASE, n), out=sums[1:])
