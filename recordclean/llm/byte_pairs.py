@@ -23,7 +23,7 @@ from recordclean.llm.text_arrays import range_hashes, slices, text_bytes, words_
 
 SAMPLE_ROWS = 20_000
 COMMON_PIECES = 400_000
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 5 << 20
 #: Longer pieces are merged with a heap, because the fold copies its arrays at every merge.
 LONG_PIECE = 256
 
