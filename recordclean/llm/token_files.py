@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from recordclean.llm.text_arrays import range_hashes, slices, text_bytes, words_
 
 #: Bytes of text behind one block of documents.
 BLOCK_BYTES = 16 << 20
+#: Words whose ids a worker keeps for its next blocks.
+KEPT_WORDS = 300_000
 
 FILE_SCHEMA = "shard int, block int, doc_ids array<long>, n_tokens array<long>, first_word array<long>, words binary"
 
@@ -55,30 +58,35 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters = _ByteLetters(self.tokenizer)
+        self.kept: dict[str, bytes] = {}
         self.by_word = type(self.tokenizer.pre_tokenizer).__name__ == "ByteLevel" and self.tokenizer.normalizer is None
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each of many distinct words."""
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        result: list[list[int]] = []
-        marks: dict[str, list[int]] = {"": []}
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of each of many distinct words, as 32-bit integers."""
+        tokenize, letters, kept = self.tokenizer.model.tokenize, self.letters, self.kept
+        packed = lambda part: array("I", [t.id for t in tokenize(part.translate(letters))]).tobytes()
+        result = [kept.get(word) for word in words]
+        marks: dict[str, bytes] = {"": b""}
         rest: list[int] = []
         for i, word in enumerate(words):
+            if result[i] is not None:
+                continue
             plain = _PLAIN.fullmatch(word)
             if plain is None:
                 rest.append(i)
-                result.append([])
                 continue
             feed, stem, mark = plain.groups()
             for part in (feed, mark):
                 if part not in marks:
-                    marks[part] = [t.id for t in tokenize(part.translate(letters))]
-            result.append(marks[feed] + [t.id for t in tokenize(stem.translate(letters))] + marks[mark])
+                    marks[part] = packed(part)
+            result[i] = marks[feed] + packed(stem) + marks[mark]
+            if len(kept) < KEPT_WORDS:
+                kept[word] = result[i]
         for i, ids in zip(rest, self.whole([words[i] for i in rest])):
-            result[i] = ids
+            result[i] = array("I", ids).tobytes()
         return result
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,8 +101,8 @@ class TextEncoder:
         _, chosen, word = np.unique(range_hashes(found, start, end), return_index=True, return_inverse=True)
         raw = found.data.tobytes()
         distinct = self.words([raw[a:b].decode() for a, b in zip(start[chosen].tolist(), end[chosen].tolist())])
-        sizes = np.array([len(x) for x in distinct], np.int64)
-        ids = np.fromiter((i for x in distinct for i in x), np.uint32, int(sizes.sum()))
+        sizes = np.array([len(x) for x in distinct], np.int64) // 4
+        ids = np.frombuffer(b"".join(distinct), np.uint32)
         offset = np.cumsum(sizes) - sizes
         size = sizes[word]
         before = np.cumsum(size) - size
