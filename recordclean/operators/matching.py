@@ -74,18 +74,24 @@ def blocking_keys(records: DataFrame) -> DataFrame:
     return records.select("record_id", F.explode(keys).alias("key"))
 
 
-def link_persons(records: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Assign every record the least record id of its connected component as ``person_id``."""
+def link_persons(records: DataFrame) -> DataFrame:
+    """Assign every record the least record id of its connected component as ``person_id``.
+
+    Each round offers every record the least label of its keys and then follows labels to
+    their own labels, so the rounds grow with the logarithm of the longest chain. It ends
+    when no label moves.
+    """
     checkpoint_root(records.sparkSession)
     pairs = blocking_keys(records).checkpoint(eager=True)
     labels = records.select("record_id", F.col("record_id").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         per_key = pairs.join(labels, "record_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = pairs.join(per_key, "key").groupBy("record_id").agg(F.min("key_label").alias("offer"))
         nxt = labels.join(offered, "record_id", "left").select(
-            "record_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
+            "record_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
         ).checkpoint(eager=True)
+        followed = nxt.select(F.col("record_id").alias("label"), F.col("label").alias("_next"))
+        nxt = nxt.join(followed, "label").select("record_id", F.least("label", "_next").alias("label"), "_moved").checkpoint(eager=True)
         moved = nxt.filter("_moved").limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:

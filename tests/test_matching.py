@@ -44,3 +44,11 @@ def test_links_follow_keys_transitively_and_keep_shared_inboxes_apart(spark):
     assert len(set(person.values())) == 4
     sizes = {r.person_id: r.records for r in linked}
     assert sizes[person[("hris", "1")]] == 3
+
+
+def test_a_long_chain_is_one_person(spark):
+    # Made-up people: each record shares its address with the one before and its name and date with the next.
+    d = dt.date(2020, 1, 1)
+    rows = [clean_row(i, f"F{chr(97 + i // 2 % 26)}{chr(97 + i // 52)}", "Lee", f"e{(i + 1) // 2}@x.com", d) for i in range(140)]
+    linked = link_persons(person_records(spark.createDataFrame(rows, CLEAN_SCHEMA), spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS))))
+    assert {r.records for r in linked.collect()} == {140}
