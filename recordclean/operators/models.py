@@ -139,14 +139,11 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     Training rows are people active in ``previous`` (the last load) whose id appears in
     ``current``; the label is whether their current status is Terminated or Inactive.
     Features come from the previous snapshot: department, salary, tenure, age, and the
-    size and leaver share of their manager's team. Every active employee of ``current``
+    size of their manager's team; nothing is derived from the labels. Every active employee of ``current``
     is scored with its current features. Returns the scores and the held-out ROC AUC.
     """
-    def team_stats(df: DataFrame, label: str | None) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("team_size")]
-        if label:
-            aggs.append(F.avg(F.col(label).cast("double")).alias("team_leaver_share"))
-        return df.filter(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(*aggs)
+    def team_sizes(df: DataFrame) -> DataFrame:
+        return df.filter(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(F.count(F.lit(1)).alias("team_size"))
 
     prev_active = previous.filter(F.col("status") == "Active").filter(F.col("employee_id").isNotNull())
     prev_active = prev_active.dropDuplicates(["employee_id"])
@@ -154,9 +151,9 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
         F.max(F.coalesce(F.col("status").isin("Terminated", "Inactive"), F.lit(False)).cast("int")).alias("label")
     )
     labelled = prev_active.join(outcome, "employee_id")
-    labelled = labelled.join(team_stats(labelled, "label"), "manager_id", "left")
+    labelled = labelled.join(team_sizes(labelled), "manager_id", "left")
     categorical = ["department"]
-    numeric = ["salary", "tenure_years", "age", "team_size", "team_leaver_share"]
+    numeric = ["salary", "tenure_years", "age", "team_size"]
     data = _filled(labelled, categorical, numeric).withColumn("label", F.col("label").cast("double"))
     held = F.pmod(F.xxhash64("employee_id"), F.lit(5)) == 0
     train, test = data.filter(~held), data.filter(held)
@@ -168,8 +165,7 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     log.info("attrition model held-out ROC AUC %.3f", auc)
 
     active_now = current.filter(F.col("status") == "Active").filter(F.col("employee_id").isNotNull())
-    leavers = current.withColumn("label", F.coalesce(F.col("status").isin("Terminated", "Inactive"), F.lit(False)).cast("int"))
-    scored_in = active_now.join(team_stats(leavers, "label"), "manager_id", "left")
+    scored_in = active_now.join(team_sizes(current), "manager_id", "left")
     scored = model.transform(_filled(scored_in, categorical, numeric).drop("label"))
     risk = vector_to_array("probability")[1]
     out = scored.select(
