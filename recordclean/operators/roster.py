@@ -81,7 +81,7 @@ def directory(clean: DataFrame, repaired_roster: DataFrame) -> DataFrame:
         "full_name",
         "email",
         "department",
-        F.col("salary").cast("decimal(10,2)").alias("salary"),
+        F.col("salary").try_cast("decimal(10,2)").alias("salary"),
         "salary_band",
         C.normalize_status("status").alias("status"),
         C.parse_date("hire_date").alias("hire_date"),

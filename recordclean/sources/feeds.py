@@ -23,7 +23,8 @@ EXPECTED_HEADER = list(RAW_COLUMNS)
 # Parser settings of the cleaning job: quotes are escaped by doubling them.
 FIELD_OPTIONS = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_QUOTED = r'"([^"]|"")*"'
+# A doubled quote inside a quoted field reads as two sections side by side.
+_QUOTED = r'"[^"]*"'
 
 
 def strip_bom(body: Column) -> Column:
