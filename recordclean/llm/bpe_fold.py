@@ -41,8 +41,15 @@ def _rank(table: Column, token: Column) -> Column:
     return F.coalesce(F.try_element_at(bucket, token), F.lit(NO_RANK))
 
 
-def merged_ids(word: Column, table: Column) -> Column:
-    """Token ids of a word given as text, merged by rank."""
+def merged_ids(word: Column, ranks: Column) -> Column:
+    """Token ids of a word given as text, merged by rank.
+
+    The rank map is bound once: plans are printed and logged, and it is long.
+    """
+    return let(ranks, lambda table: _merged_ids(word, table))
+
+
+def _merged_ids(word: Column, table: Column) -> Column:
     letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
     none = F.array().cast("array<int>")
 
