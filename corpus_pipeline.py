@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordclean.llm.byte_pairs import decode_texts, encode_texts
+from recordclean.llm.byte_pairs import encode_texts
 from recordclean.llm.jobs import tokenizer_file
 from recordclean.llm.mixing import mix_documents
 from recordclean.llm.near_dedup import near_duplicate_groups
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_texts(encode_texts(docs, path), path)
+    decoded = encode_texts(docs, path, decode=True)
     return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.length("decoded").cast("long").alias("n_bytes"))
 
 

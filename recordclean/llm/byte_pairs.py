@@ -119,9 +119,25 @@ def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+def token_list(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of every token, by id."""
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text`` as little-endian 32-bit integers.
 
+    With ``decode``, also ``decoded``: what the ids decode to, in the same task, which spares
+    each executor another Python process.
+
     Null and empty texts have no ids. Only ``doc_id`` and ``text`` are read; a null or
     repeated ``doc_id`` is returned as it is.
     """
@@ -149,6 +165,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
                 )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = token_list(known.value[1]) if decode else []
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
@@ -161,29 +178,27 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
                 per_text = np.concatenate([[0], np.cumsum(np.frombuffer(row["counts"].as_py(), np.int64))])
                 bounds = np.concatenate([[0], np.cumsum(size)])[per_text].tolist()
                 raw = ids.astype("<u4").tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_ids"].values, pa.array([raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])], pa.binary())], names=["doc_id", "ids"]
-                )
+                packed = [raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])]
+                columns = {"doc_id": row["doc_ids"].values, "ids": pa.array(packed, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array([decode_ids(i, tokens) for i in packed], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     cut = texts.mapInArrow(split, "doc_ids array<long>, counts binary, codes binary, known array<binary>, rare array<string>")
     merged = cut.withColumn("rare", F.transform("rare", lambda piece: merged_ids(piece, table)))
-    return merged.mapInArrow(spell, "doc_id long, ids binary")
+    return merged.mapInArrow(spell, "doc_id long, ids binary" + (", decoded binary" if decode else ""))
 
 
 def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Adds ``decoded``, the bytes that ``ids`` stand for, to ``doc_id`` and ``ids``."""
-    ranks = read_ranks(ranks_path)
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
+    tokens = token_list(read_ranks(ranks_path))
     known = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = known.value.__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                texts = [b"".join(map(piece, np.frombuffer(ids, "<u4").tolist())) for ids in part.column("ids").to_pylist()]
+                texts = [decode_ids(ids, known.value) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(join, "doc_id long, ids binary, decoded binary")

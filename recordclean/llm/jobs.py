@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordclean.llm.byte_pairs import decode_texts, encode_texts
+from recordclean.llm.byte_pairs import encode_texts
 from recordclean.llm.licenses import scan_licenses
 from recordclean.llm.mixing import mixture
 from recordclean.llm.near_dedup import near_duplicate_groups
@@ -45,7 +45,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and give the digests of both."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_texts(encode_texts(read_table(spark, sf_dir, "documents"), path), path)
+    decoded = encode_texts(read_table(spark, sf_dir, "documents"), path, decode=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -46,6 +46,12 @@ def test_documents(spark, sf_small, path, library):
     check(spark, spark.read.parquet(f"{sf_small}/documents.parquet"), path, library)
 
 
+def test_decoding_in_the_same_task(spark, sf_small, path):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    rows = encode_texts(docs, path, decode=True).join(docs, "doc_id").collect()
+    assert len(rows) == docs.count() and all(bytes(r.decoded) == (r.text or "").encode() for r in rows)
+
+
 def test_long_pieces(path, library):
     ranks = read_ranks(path)
     for piece in (b"a" * 777, b"banana" * 99, "ñandú".encode() * 60, bytes(range(97, 123)) * 20):
