@@ -77,20 +77,39 @@ def piece_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     start, first = words_with_blanks(found)
     end = np.append(start[1:], len(raw))
     _, chosen, word = np.unique(range_hashes(found, start, end), return_index=True, return_inverse=True)
-    split = [[number(p) for p in PIECES.findall(raw[a:b].decode())] for a, b in zip(start[chosen].tolist(), end[chosen].tolist())]
-    codes, size = spread([np.array(s, np.int64) for s in split], word)
+    flat: list[int] = []
+    sizes: list[int] = []
+    for a, b in zip(start[chosen].tolist(), end[chosen].tolist()):
+        text = raw[a:b].decode()
+        # Letters after at most one blank are one piece, which spares most words the pattern.
+        split = [text] if text.removeprefix(" ").isalpha() else PIECES.findall(text)
+        flat += map(number, split)
+        sizes.append(len(split))
+    codes, size = spread(np.array(flat, np.int64), np.array(sizes, np.int64), word)
     return codes, np.diff(np.concatenate([[0], np.cumsum(size)])[first]), list(numbers)
 
 
-def spread(runs: list[np.ndarray], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``runs[w]`` for every ``w`` in ``which``, end to end, and the length of each."""
-    sizes = np.array([len(r) for r in runs], np.int64)
-    flat = np.concatenate(runs) if runs else np.zeros(0, np.int64)
-    offset, size = np.cumsum(sizes) - sizes, sizes[which] if len(runs) else np.zeros(0, np.int64)
-    place = np.repeat(offset[which] - (np.cumsum(size) - size), size) + np.arange(size.sum()) if len(runs) else flat
+def spread(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``flat`` holds runs of ``sizes`` end to end; lines up run ``w`` for every ``w`` in ``which``, and gives their lengths."""
+    offset, size = np.cumsum(sizes) - sizes, sizes[which]
+    place = np.repeat(offset[which] - (np.cumsum(size) - size), size) + np.arange(size.sum())
     return flat[place], size
 
 
+def known_and_rare(known: pa.Array, rare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces end to end and their number per piece: those in ``known``, as bytes, with ``rare`` lists in its gaps."""
+    gaps = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
+    sizes = pc.fill_null(pc.binary_length(known), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    sizes[gaps] = pc.list_value_length(rare).to_numpy(zero_copy_only=False)
+    merged = np.zeros(len(sizes), bool)
+    merged[gaps] = True
+    merged = np.repeat(merged, sizes)
+    flat = np.empty(len(merged), np.uint32)
+    flat[merged] = rare.flatten().to_numpy(zero_copy_only=False)
+    flat[~merged] = np.frombuffer(b"".join(known.drop_null().to_pylist()), "<u4")
+    return flat, sizes
+
+
 def _common_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, limit=BATCH_BYTES):
@@ -169,12 +188,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                merged = row["rare"].values
-                cuts = merged.offsets.to_numpy()
-                flat = merged.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
-                rare = iter(np.split(flat, (cuts - cuts[0])[1:-1]) if len(merged) else [])
-                runs = [np.frombuffer(i, "<u4") if i is not None else next(rare) for i in row["known"].as_py()]
-                ids, size = spread(runs, np.frombuffer(row["codes"].as_py(), np.int32))
+                flat, sizes = known_and_rare(row["known"].values, row["rare"].values)
+                ids, size = spread(flat, sizes, np.frombuffer(row["codes"].as_py(), np.int32))
                 per_text = np.concatenate([[0], np.cumsum(np.frombuffer(row["counts"].as_py(), np.int64))])
                 bounds = np.concatenate([[0], np.cumsum(size)])[per_text].tolist()
                 raw = ids.astype("<u4").tobytes()

@@ -116,11 +116,10 @@ def words_with_blanks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     White space at the end of a text counts as a word.
     """
-    words = find_words(texts)
-    starts = np.concatenate([[0], words.end[:-1]]) if len(words.end) else words.end
-    full = np.flatnonzero(np.diff(texts.offsets) > 0)
-    begins = np.unique(np.concatenate([starts, words.end, texts.offsets[full]]))
-    begins = begins[begins < len(texts.data)].astype(np.int64)
+    begins = np.zeros(len(texts.data) + 1, bool)
+    begins[find_words(texts).end] = True
+    begins[texts.offsets] = True
+    begins = np.flatnonzero(begins[:-1])
     return begins, np.searchsorted(begins, texts.offsets)
 
 
