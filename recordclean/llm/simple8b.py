@@ -25,23 +25,24 @@ def encode(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(values)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    room = np.diff(np.append(np.unique(starts[starts < n]), n))
-    room = np.repeat(np.cumsum(room), room) - np.arange(n)
+    begins = np.zeros(n, bool)
+    begins[starts[starts < n]] = True
     selector = np.full(n, ESCAPE, np.int8)
-    fits = np.flatnonzero(values < 1 << 60)
+    fits = values < 1 << 60
     for s in range(14, 0, -1):
         # What fits a denser selector also fits every sparser one, so candidates only shrink.
         selector[fits] = s
         if s == 1:
             break
-        fits = fits[room[fits] >= COUNTS[s - 1]]
-        wide = np.flatnonzero(values >= 1 << int(WIDTHS[s - 1]))
-        if len(wide):
-            following = np.append(wide, n)[np.searchsorted(wide, fits)]
-            fits = fits[following - fits >= COUNTS[s - 1]]
-        if not len(fits):
+        narrow = values < 1 << int(WIDTHS[s - 1])
+        fits &= narrow
+        narrow &= ~begins
+        for k in range(1, min(int(COUNTS[s - 1]), n + 1)):
+            fits[: n - k] &= narrow[k:]
+            fits[n - k] = False
+        if not fits.any():
             break
-    step = COUNTS[selector].tolist()
+    step = COUNTS[selector].astype(np.uint8).tobytes()
     at, chosen = 0, []
     while at < n:
         chosen.append(at)
@@ -57,8 +58,10 @@ def encode(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
         if s == ESCAPE:
             words[place[own] + 1] = values[at[own]]
             continue
+        first, packed = at[own], words[place[own]]
         for k in range(COUNTS[s]):
-            words[place[own]] |= values[at[own] + k] << np.uint64(k * WIDTHS[s])
+            packed |= values[first + k] << np.uint64(k * WIDTHS[s])
+        words[place[own]] = packed
     return words, np.append(place, len(words))[np.searchsorted(at, starts)]
 
 
