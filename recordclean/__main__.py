@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from recordclean.operators.reports import dept_summary, salary_band_summary
 from recordclean.plans.pipeline import DEFAULT_AS_OF, run_load
-from recordclean.sources.io import read_raw_csv
+from recordclean.sources.io import read_raw_csv, read_snapshot
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         report = run_load(raw, args.clean, args.rejects, dt.date.fromisoformat(args.as_of), run_ts, order_by=order)
         print(json.dumps(report.__dict__))
     else:
-        clean = spark.read.parquet(args.clean)
+        clean = read_snapshot(spark, args.clean)
         dept_summary(clean).show(truncate=False)
         salary_band_summary(clean).show(truncate=False)
     return 0

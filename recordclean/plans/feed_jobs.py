@@ -94,4 +94,4 @@ def load_feed(
 def csv_feed_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = io.new_work_dir(spark, "csv_feed_clean_load")
     load_feed(spark, feed_files(spark, data_dir), f"{work}/employees_clean", f"{work}/employees_rejected", f"{work}/_loaded_files")
-    return spark.read.parquet(f"{work}/employees_clean")
+    return io.read_snapshot(spark, f"{work}/employees_clean")

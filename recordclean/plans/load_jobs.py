@@ -30,7 +30,7 @@ def clean_employee_load(spark: SparkSession, data_dir: str) -> DataFrame:
     work = io.new_work_dir(spark, "clean_employee_load")
     report = run_load(raw_extract(spark, data_dir), f"{work}/employees_clean", f"{work}/employees_rejected", DEFAULT_AS_OF, DEFAULT_RUN_TS)
     log.info("load counts: %s", report)
-    return spark.read.parquet(f"{work}/employees_clean")
+    return io.read_snapshot(spark, f"{work}/employees_clean")
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,29 +62,27 @@ def clean_snapshot_overwrite(spark: SparkSession, data_dir: str, run_ts: dt.date
     """Replace a copy of the existing target with the new clean rows, keeping its schema."""
     target = f"{io.new_work_dir(spark, 'clean_snapshot_overwrite')}/employees_clean"
     _copy_table(spark, data_dir, "employees_current", target)
-    schema = spark.read.parquet(target).schema
+    schema = io.read_snapshot(spark, target).schema
     rows = K.add_audit_columns(K.apply_defaults(clean_rows(spark, data_dir)), run_ts)
     log.info("constraint violations before overwrite: %s", K.violation_summary(rows).collect())
     io.write_snapshot(io.cast_to_schema(rows, schema), target)
-    return spark.read.parquet(target)
+    return io.read_snapshot(spark, target)
 
 
 def rejects_append(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Append this run's quarantine rows to a copy of the rejects table."""
     target = f"{io.new_work_dir(spark, 'rejects_append')}/employees_rejected"
-    _copy_table(spark, data_dir, "rejects_log", target)
+    io.append_rows(io.read_table(spark, data_dir, "rejects_log"), target)
     io.append_rejects(reject_quarantine(spark, data_dir), target, run_ts)
     return spark.read.parquet(target)
 
 
 def merge_into(spark: SparkSession, target: str, new_rows: DataFrame, run_ts: dt.datetime) -> None:
-    """Upsert ``new_rows`` into the Parquet table at ``target`` and replace it.
+    """Upsert ``new_rows`` into the table at ``target`` as its next version.
 
-    The merged rows are staged first, so the overwrite does not read the files it
-    replaces; rerunning with the same input leaves the table unchanged.
+    Rerunning with the same input leaves the rows unchanged.
     """
-    merged = io.stage(H.upsert(spark.read.parquet(target), new_rows, run_ts), "merge")
-    io.write_snapshot(merged, target)
+    io.write_snapshot(H.upsert(io.read_snapshot(spark, target), new_rows, run_ts), target)
 
 
 def upsert_clean_into_current(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -92,7 +90,7 @@ def upsert_clean_into_current(spark: SparkSession, data_dir: str, run_ts: dt.dat
     target = f"{io.new_work_dir(spark, 'upsert_clean_into_current')}/employees_clean"
     _copy_table(spark, data_dir, "employees_current", target)
     merge_into(spark, target, new_clean_rows(spark, data_dir), run_ts)
-    return spark.read.parquet(target)
+    return io.read_snapshot(spark, target)
 
 
 def incremental_load(
@@ -133,4 +131,4 @@ def incremental_extract_load(
     target = f"{work}/employees_clean"
     _copy_table(spark, data_dir, "employees_current", target)
     incremental_load(spark, raw_extract(spark, data_dir), target, f"{work}/_load_state", since, until)
-    return spark.read.parquet(target)
+    return io.read_snapshot(spark, target)

@@ -124,8 +124,8 @@ def run_load(
     The flagged survivors are staged once as Parquet under the shared checkpoint folder,
     so the two writes read them instead of repeating the dedupe shuffle, and a lost
     executor only costs a re-read. The raw row count is a separate count of the input,
-    which Parquet answers from file footers. Both writes are Parquet: the clean table is
-    replaced in one overwrite and the rejects are appended with ``rejected_at`` (a rerun
+    which Parquet answers from file footers. Both writes are Parquet: the clean table gets
+    a new version (see ``read_snapshot``) and the rejects are appended with ``rejected_at`` (a rerun
     appends them again).
     """
     raw_rows = raw.agg(F.count(F.lit(1))).first()[0]

@@ -1,11 +1,10 @@
 """CSV files that arrive as rows of a table (one file body per row).
 
-Bodies are split into physical lines, and a line whose preceding lines of the same file
-hold an odd number of double quotes continues a quoted field of the previous record.
-Records are parsed with Spark's CSV parser (``from_csv``) against a fixed all-string
+A pattern cuts each body into records: a double quote opens a quoted field, which may span
+lines, only where a field begins; elsewhere it is an ordinary character. Records are parsed with Spark's CSV parser (``from_csv``) against a fixed all-string
 schema, so columns are taken by position, short records are padded with NULL and extra
-fields dropped. The bodies are shuffled once by file id; every later step (line windows,
-record assembly) reuses that partitioning.
+fields dropped. The bodies are shuffled once by file id, and line numbers reuse that
+partitioning.
 """
 
 from __future__ import annotations
@@ -23,8 +22,10 @@ EXPECTED_HEADER = list(RAW_COLUMNS)
 # Parser settings of the cleaning job: quotes are escaped by doubling them.
 FIELD_OPTIONS = {"escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# A doubled quote inside a quoted field reads as two sections side by side.
-_QUOTED = r'"[^"]*"'
+# One field: quoted up to a quote that is not doubled (or the end of the file) and on to the
+# next comma, or plain. The loops never step back, so the length of a field doesn't matter.
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\n]*+|\z)|[^,\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
 
 def strip_bom(body: Column) -> Column:
@@ -37,9 +38,8 @@ def header_line(body: Column) -> Column:
 
 
 def field_count(record: Column) -> Column:
-    """Number of fields in one CSV record: commas outside quoted sections, plus one."""
-    bare = F.regexp_replace(record, _QUOTED, "")
-    return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
+    """Number of fields in one CSV record."""
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
 
 
 def content_key(body: str = "body") -> Column:
@@ -96,31 +96,18 @@ def records(files: DataFrame) -> DataFrame:
     Blank lines give no record. ``line`` is the 1-based physical line where the record
     starts (the header is line 1); a final carriage return is removed from each record.
     """
-    w_before = Window.partitionBy("file_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy("file_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    lines = (
-        files.repartition("file_id")
-        .select(
-            "file_id",
-            field_count(header_line(F.col("body"))).alias("header_fields"),
-            F.posexplode(F.split(strip_bom(F.col("body")), "\n")).alias("_pos", "_text"),
-        )
-        .withColumn("_quotes", F.length("_text") - F.length(F.regexp_replace("_text", '"', "")))
-        .withColumn("_open", F.coalesce(F.sum("_quotes").over(w_before), F.lit(0)) % 2 == 1)
-        .withColumn("_rec", F.sum(F.when(F.col("_open"), 0).otherwise(1)).over(w_upto))
-    )
-    grouped = lines.groupBy("file_id", "_rec", "header_fields").agg(
-        F.min("_pos").alias("_start"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_text"))), lambda x: x["_text"]), "\n").alias(
-            "_raw"
-        ),
+    before = Window.partitionBy("file_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    found = files.repartition("file_id").select(
+        "file_id",
+        field_count(header_line(F.col("body"))).alias("header_fields"),
+        F.posexplode(F.regexp_extract_all(strip_bom(F.col("body")), F.lit(_RECORD), F.lit(0))).alias("_pos", "_raw"),
     )
-    text = F.regexp_replace("_raw", "\r$", "")
-    return grouped.select(
+    breaks = F.length("_raw") - F.length(F.replace("_raw", F.lit("\n"), F.lit("")))
+    return found.select(
         "file_id",
-        (F.col("_start") + 1).cast("int").alias("line"),
-        text.alias("record"),
-        (F.col("_start") == 0).alias("is_header"),
+        (F.coalesce(F.sum(breaks).over(before), F.lit(0)) + 1).cast("int").alias("line"),
+        F.regexp_replace("_raw", r"\r?\n?\z", "").alias("record"),
+        (F.col("_pos") == 0).alias("is_header"),
         "header_fields",
     ).filter(F.col("record") != "")
 

@@ -7,6 +7,7 @@ a relational target. Paths always come from the caller.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
@@ -73,9 +74,34 @@ def read_raw_csv(
     return df
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of the versions under ``path``, and whether each was written to its end."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = [e.getPath() for e in fs.listStatus(folder)] if fs.exists(folder) else []
+    found = {e: re.fullmatch(r"version-(\d+)", e.getName()) for e in entries}
+    return {int(m[1]): fs.exists(jvm.org.apache.hadoop.fs.Path(e, "_SUCCESS")) for e, m in found.items() if m}
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}/version-{number:06d}"
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` in one overwrite."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` with ``df``, which may read that table itself.
+
+    Each call writes a folder of its own, which becomes current when Spark marks it as
+    complete. Until then, and after a failed write, :func:`read_snapshot` gives the version
+    before. Older versions stay on disk; delete them when nobody reads them any more.
+    """
+    df.write.parquet(_version_path(path, max(_versions(df.sparkSession, path), default=0) + 1))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table, or plain Parquet files if it has no version yet."""
+    complete = [number for number, done in _versions(spark, path).items() if done]
+    return spark.read.parquet(_version_path(path, max(complete)) if complete else path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -11,6 +11,7 @@ import pytest
 
 from recordclean.plans.feed_jobs import load_feed
 from recordclean.sources import feeds
+from recordclean.sources.io import read_raw_csv, read_snapshot
 
 HEADER = ",".join(feeds.EXPECTED_HEADER)
 ROW = "1001,Ann,Lee,ann.lee@example.com,2020-01-15,Clerk,IT,$75000,1002,1 Main St,Austin,TX,78701,1990-05-15,Active"
@@ -56,6 +57,18 @@ def test_ingest_matches_python_csv(files):
     assert got == want
 
 
+def test_stray_quotes_and_long_fields_read_like_files(spark, tmp_path):
+    # Made-up addresses: a quote inside a plain field, a very long quoted field, doubled quotes.
+    addresses = ['5" Pipe Lane', "1 Main St", '"' + "long, " * 20_000 + '"', '"the ""Mill""\nYard"', 'a "b" c', "2 Main St"]
+    body = HEADER + "\n" + "".join(ROW.replace("1001", str(k)).replace("1 Main St", a) + "\n" for k, a in enumerate(addresses))
+    (tmp_path / "feed.csv").write_text(body)
+    want = sorted(map(tuple, read_raw_csv(spark, str(tmp_path / "feed.csv")).collect()))
+    files = spark.createDataFrame([(1, body)], "file_id bigint, body string")
+    assert len(want) == len(addresses)
+    assert sorted(tuple(r)[2:] for r in feeds.ingest(files).collect()) == want
+    assert feeds.malformed(files).count() == 0
+
+
 def test_headers(files):
     got = {r.file_id: (r.header_ok, r.problem) for r in feeds.check_headers(files).collect()}
     assert got == {1: (True, None), 2: (False, "case"), 3: (False, "extra columns"), 4: (True, None)}
@@ -75,10 +88,10 @@ def test_restart_does_not_append_rejects_twice(spark, files, tmp_path):
     paths = {k: str(tmp_path / k) for k in ("clean", "rejects", "state")}
     load_feed(spark, files, paths["clean"], paths["rejects"], paths["state"])
     first = spark.read.parquet(paths["rejects"]).count()
-    clean = sorted(map(tuple, spark.read.parquet(paths["clean"]).collect()), key=repr)
+    clean = sorted(map(tuple, read_snapshot(spark, paths["clean"]).collect()), key=repr)
     load_feed(spark, files, paths["clean"], paths["rejects"], paths["state"])
     assert spark.read.parquet(paths["rejects"]).count() == first
-    assert sorted(map(tuple, spark.read.parquet(paths["clean"]).collect()), key=repr) == clean
+    assert sorted(map(tuple, read_snapshot(spark, paths["clean"]).collect()), key=repr) == clean
 
 
 def test_bad_headers_are_quarantined(spark, files, tmp_path):

@@ -66,14 +66,32 @@ def test_rejects_append_adds_rows_each_run(spark, odd, tmp_path):
     assert spark.read.parquet(path).count() == 2 * rejected.count()
 
 
+def test_failed_replacement_keeps_the_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    io.write_snapshot(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        io.write_snapshot(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id")), path)
+    assert io.read_snapshot(spark, path).count() == 3
+    io.write_snapshot(io.read_snapshot(spark, path).filter("id > 0"), path)
+    assert sorted(r.id for r in io.read_snapshot(spark, path).collect()) == [1, 2]
+
+
+def test_plain_files_are_read_until_a_version_exists(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(3).write.parquet(path)
+    assert io.read_snapshot(spark, path).count() == 3
+    io.write_snapshot(spark.range(7), path)
+    assert io.read_snapshot(spark, path).count() == 7
+
+
 def test_upsert_rerun_changes_nothing(spark, odd, tmp_path):
     target = str(tmp_path / "target")
     io.write_snapshot(io.read_table(spark, odd, "employees_current"), target)
     new = history_jobs.new_clean_rows(spark, odd)
     load_jobs.merge_into(spark, target, new, dt.datetime(2027, 1, 1, 2))
-    once = multiset(spark.read.parquet(target))
+    once = multiset(io.read_snapshot(spark, target))
     load_jobs.merge_into(spark, target, new, dt.datetime(2027, 1, 5))
-    assert multiset(spark.read.parquet(target)) == once
+    assert multiset(io.read_snapshot(spark, target)) == once
 
 
 def test_incremental_load_restart_is_idempotent(spark, odd, tmp_path):
@@ -82,9 +100,9 @@ def test_incremental_load_restart_is_idempotent(spark, odd, tmp_path):
     io.write_snapshot(io.read_table(spark, odd, "employees_current"), target)
     since, until = dt.datetime(2026, 12, 1), dt.datetime(2027, 1, 1)
     load_jobs.incremental_load(spark, raw, target, state, since, until)
-    once = multiset(spark.read.parquet(target))
+    once = multiset(io.read_snapshot(spark, target))
     load_jobs.incremental_load(spark, raw, target, state, since, until)
-    assert multiset(spark.read.parquet(target)) == once
+    assert multiset(io.read_snapshot(spark, target)) == once
 
 
 def test_change_log_classifies_ids(spark):
@@ -114,7 +132,7 @@ def test_run_load_counts_and_rerun(spark, odd, tmp_path):
     counts = dict(jobs.load_stage_counts(spark, odd).collect())
     assert (report.raw, report.deduplicated, report.accepted, report.rejected) == (
         counts["raw"], counts["deduplicated"], counts["accepted"], counts["rejected"])
-    assert multiset(spark.read.parquet(clean_path)) == multiset(jobs.clean_rows(spark, odd))
+    assert multiset(io.read_snapshot(spark, clean_path)) == multiset(jobs.clean_rows(spark, odd))
     run_load(raw, clean_path, rejects_path)
-    assert spark.read.parquet(clean_path).count() == report.accepted
+    assert io.read_snapshot(spark, clean_path).count() == report.accepted
     assert spark.read.parquet(rejects_path).count() == 2 * report.rejected
