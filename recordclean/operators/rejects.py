@@ -49,33 +49,27 @@ def reason_trend(rejects: DataFrame) -> DataFrame:
 def replay(rejects: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Re-check each distinct quarantined record under the rules at ``as_of``.
 
-    Returns one row per record with its original reason (from its earliest rejection;
-    equal times are broken by raw id, then reason),
-    the reason today and whether it is released; released records' raw fields are kept
-    in ``_record`` so they can be sent through the cleaning job.
+    Returns one row per record with the id inside it, its original reason (the least of its
+    earliest rejection), the reason today and whether it is released, followed by the time
+    of the earliest rejection and the raw fields, for the cleaning job.
     """
-    earliest = F.struct(
-        "rejected_at",
-        F.col("raw_employee_id").isNull(),
-        F.coalesce("raw_employee_id", F.lit("")),
-        F.coalesce("rejection_reason", F.lit("")),
-    )
-    first = rejects.groupBy("raw_data").agg(F.min_by(F.struct("raw_employee_id", "rejection_reason"), earliest).alias("_first"))
+    first = rejects.groupBy("raw_data").agg(F.min(F.struct("rejected_at", "rejection_reason")).alias("_first"))
     record = F.from_json("raw_data", RECORD_SCHEMA)
     fields = first.select("raw_data", "_first", record.alias("_r")).select(
         "raw_data", "_first", *[F.col(f"_r.{c}").alias(c) for c in RAW_COLUMNS]
     )
     checked = flag_rows(fields, as_of)
     return checked.select(
-        F.col("_first.raw_employee_id").alias("raw_employee_id"),
+        F.col("employee_id").alias("raw_employee_id"),
         "raw_data",
         F.col("_first.rejection_reason").alias("old_reason"),
         F.col("_reject_reason").alias("new_reason"),
         F.col("_reject_reason").isNull().alias("released"),
+        F.col("_first.rejected_at").alias("first_rejected_at"),
         *RAW_COLUMNS,
     )
 
 
 def released_records(replayed: DataFrame) -> DataFrame:
-    """Raw fields of released records, ready for the cleaning job."""
-    return replayed.filter("released").select(*RAW_COLUMNS)
+    """Raw fields of released records and their order, ready for the cleaning job."""
+    return replayed.filter("released").select(*RAW_COLUMNS, "first_rejected_at", "raw_data")

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordclean.operators import history as H
 from recordclean.operators import rejects as Q
-from recordclean.operators.validate import clean_accepted
 from recordclean.plans.jobs import DEFAULT_RUN_TS, raw_extract
 from recordclean.plans.pipeline import DEFAULT_AS_OF, accepted_versions, clean_employees
 from recordclean.schemas import EXTRACT_ORDER
-from recordclean.sources.io import read_table
+from recordclean.sources.io import new_work_dir, read_table, write_snapshot
 
 
 def versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +91,21 @@ def reject_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct quarantined record re-checked at the reporting date; those that pass are released."""
+    """Each distinct quarantined record re-checked at the reporting date.
+
+    Those that pass are released: the cleaning job turns them into clean rows, written to a
+    table of their own.
+    """
     replayed = Q.replay(read_table(spark, data_dir, "rejects_log"), DEFAULT_AS_OF)
+    write_snapshot(clean_released(replayed), f"{new_work_dir(spark, 'rejects_replay')}/employees_released")
     return replayed.select("raw_employee_id", "raw_data", "old_reason", "new_reason", "released")
 
 
+def clean_released(replayed: DataFrame) -> DataFrame:
+    """Released records after the whole cleaning job; of a repeated id, the first rejected stays."""
+    return clean_employees(Q.released_records(replayed), DEFAULT_AS_OF, order_by=("first_rejected_at", "raw_data")).clean
+
+
 def released_rejects_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of quarantined records that pass the rules today."""
-    replayed = Q.replay(read_table(spark, data_dir, "rejects_log"), DEFAULT_AS_OF)
-    released = Q.released_records(replayed)
-    return clean_accepted(released, DEFAULT_AS_OF)
+    """Clean rows of quarantined records that pass the rules today, one per raw id."""
+    return clean_released(Q.replay(read_table(spark, data_dir, "rejects_log"), DEFAULT_AS_OF))

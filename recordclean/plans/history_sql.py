@@ -101,12 +101,12 @@ REJECTS_RAW_FIELDS_SQL = (
 
 REJECTS_REPLAY_SQL = (
     "WITH firsts AS (SELECT raw_data, "
-    "arg_min(struct_pack(i := raw_employee_id, r := rejection_reason), struct_pack(a := rejected_at, b := raw_employee_id IS NULL, c := coalesce(raw_employee_id, ''), d := coalesce(rejection_reason, ''))) AS pick "
+    "min(struct_pack(t := rejected_at, r := rejection_reason)) AS pick "
     "FROM rejects_log GROUP BY raw_data), "
     "rec AS (SELECT *, "
     + ", ".join(f"json_extract_string(raw_data, '$.{c}') AS {c}" for c in _RAW)
     + f" FROM firsts), f0 AS (SELECT *, {FLAG_SQL} FROM rec), f1 AS (SELECT *, {REASON_SQL} FROM f0) "
-    "SELECT pick.i AS raw_employee_id, raw_data, pick.r AS old_reason, _reject_reason AS new_reason, _reject_reason IS NULL AS released FROM f1"
+    "SELECT employee_id AS raw_employee_id, raw_data, pick.r AS old_reason, _reject_reason AS new_reason, _reject_reason IS NULL AS released FROM f1"
 )
 
 _NEW = over_clean(
@@ -152,6 +152,8 @@ INCREMENTAL_EXTRACT_LOAD_SQL = UPSERT_CLEAN_INTO_CURRENT_SQL.replace(
 
 # Clean rows of quarantined records that pass the rules at 2027-01-01.
 RELEASED_REJECTS_CLEANED_SQL = (
-    REJECTS_REPLAY_SQL.split(" SELECT pick.i AS raw_employee_id")[0]
-    + f" SELECT {CLEAN_SELECT_SQL} FROM f1 WHERE _reject_reason IS NULL"
+    REJECTS_REPLAY_SQL.split(" SELECT employee_id AS raw_employee_id")[0]
+    + ", kept AS (SELECT * FROM f1 WHERE _reject_reason IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY pick.t, raw_data) = 1) "
+    f"SELECT {CLEAN_SELECT_SQL} FROM kept"
 )

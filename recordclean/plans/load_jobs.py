@@ -69,6 +69,13 @@ def clean_snapshot_overwrite(spark: SparkSession, data_dir: str, run_ts: dt.date
     return io.read_snapshot(spark, target)
 
 
+def quarantine_rejects(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Append this run's quarantine rows to a new rejects table and return what it holds."""
+    target = f"{io.new_work_dir(spark, 'quarantine_rejects')}/employees_rejected"
+    io.append_rejects(reject_quarantine(spark, data_dir), target, run_ts)
+    return spark.read.parquet(target).drop("rejected_at")
+
+
 def rejects_append(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Append this run's quarantine rows to a copy of the rejects table."""
     target = f"{io.new_work_dir(spark, 'rejects_append')}/employees_rejected"
