@@ -1,9 +1,10 @@
 """Byte pair merges as Spark expressions: higher-order functions over arrays of bytes.
 
-A word is an array of one-character strings, one per byte (read as Latin-1). A fold merges
-the adjacent pair of least rank, the leftmost of equals, until no pair has a rank. The rank
-map is a literal: an array of small maps, so that a lookup hashes to one of them instead
-of searching all ranks.
+A word is read as Latin-1 text, one character per byte. The fold's state is one array with
+an entry per token: the rank of the token joined with the next one, and where the token
+starts. The least entry is the leftmost pair of least rank. Each step merges it and looks up
+the pairs on both sides anew, until no pair has a rank. The rank map is a literal: an array
+of small maps, so that a lookup hashes to one of them instead of searching all ranks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from recordclean.llm.expressions import let
 
 BUCKETS = 1 << 14
 NO_RANK = (1 << 31) - 1
+#: An entry is ``rank * PLACES + start``, so words must have fewer bytes than this.
+PLACES = 1 << 31
+#: Stands before and after a word. No byte reads as this character, so no token holds it.
+EDGE = "Ā"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,7 +42,7 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
 
 
 def _rank(table: Column, token: Column) -> Column:
-    bucket = F.get(table, (F.crc32(token.cast("binary")) % BUCKETS).cast("int"))
+    bucket = F.get(table, F.crc32(token.cast("binary")).bitwiseAND(F.lit(BUCKETS - 1).cast("long")).cast("int"))
     return F.coalesce(F.try_element_at(bucket, token), F.lit(NO_RANK))
 
 
@@ -46,33 +51,27 @@ def merged_ids(word: Column, ranks: Column) -> Column:
 
     The rank map is bound once: plans are printed and logged, and it is long.
     """
-    return let(ranks, lambda table: _merged_ids(word, table))
-
-
-def _merged_ids(word: Column, table: Column) -> Column:
-    letters = F.split(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "")
-    none = F.array().cast("array<int>")
-
-    def merge(parts: Column, ranks: Column, at: Column, made: Column) -> Column:
-        before = F.when(at > 1, F.concat(F.slice(ranks, 1, at - 2), F.array(_rank(table, F.concat(F.get(parts, at - 2), made))))).otherwise(none)
-        after = F.when(
-            at < F.size(ranks), F.concat(F.array(_rank(table, F.concat(made, F.get(parts, at + 1)))), F.slice(ranks, at + 2, F.size(ranks)))
-        ).otherwise(none)
-        return F.struct(
-            F.concat(F.slice(parts, 1, at - 1), F.array(made), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-            F.concat(before, after).alias("ranks"),
-        )
-
-    def step(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
-        merged = lambda least: let(
-            F.array_position(ranks, least).cast("int"), lambda at: let(F.concat(F.get(parts, at - 1), F.get(parts, at)), lambda made: merge(parts, ranks, at, made))
-        )
-        return let(F.array_min(ranks), lambda least: F.when(least < NO_RANK, merged(least)).otherwise(state))
-
-    def fold(letters: Column) -> Column:
-        pairs = F.zip_with(F.slice(letters, 1, F.size(letters) - 1), F.slice(letters, 2, F.size(letters)), lambda a, b: _rank(table, F.concat(a, b)))
-        start = F.struct(letters.alias("parts"), pairs.alias("ranks"))
-        return F.aggregate(letters, start, step, lambda s: F.transform(s["parts"], lambda p: _rank(table, p)))
-
-    return let(letters, fold)
+    text = F.concat(F.lit(EDGE), F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), F.lit(EDGE))
+    return let(ranks, lambda table: let(text, lambda framed: _merged_ids(framed, table)))
+
+
+def _merged_ids(text: Column, table: Column) -> Column:
+    places = F.lit(PLACES).cast("long")
+    start = lambda entry: entry.bitwiseAND(F.lit(PLACES - 1).cast("long")).cast("int")
+    between = lambda a, b: _rank(table, F.substring(text, a + 1, b - a))
+    entry = lambda a, b: between(a, b) * places + a
+
+    def merge(pairs: Column, at: Column) -> Column:
+        """Joins token ``at`` with the next one; an edge stands before the first and after the last."""
+        before, own, after, end = (start(F.get(pairs, at + k)) for k in (-2, -1, 1, 2))
+        return F.concat(F.slice(pairs, 1, at - 2), F.array(entry(before, after), entry(own, end)), F.slice(pairs, at + 2, F.length(text)))
+
+    def step(pairs: Column, _: Column) -> Column:
+        joined = lambda least: let(F.array_position(pairs, least).cast("int"), lambda at: merge(pairs, at))
+        return let(F.array_min(pairs), lambda least: F.when(least < NO_RANK * places, joined(least)).otherwise(pairs))
+
+    def ids(pairs: Column) -> Column:
+        return F.transform(F.slice(pairs, 2, F.size(pairs) - 3), lambda pair, k: between(start(pair), start(F.get(pairs, k + 2))))
+
+    starts = F.sequence(F.lit(0), F.length(text))
+    return F.aggregate(F.slice(starts, 4, F.length(text)), F.transform(starts, lambda a: entry(a, a + 2)), step, ids)
