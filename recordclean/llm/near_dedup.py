@@ -219,7 +219,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .mapInArrow(_promising(percent / 100), "tile long, member long")
     )
     wanted = stage(wanted, "candidates")
-    fetched = likely_matches(texts, "doc_id", wanted, "member").join(wanted.select("member").distinct(), F.col("doc_id") == F.col("member"), "left_semi").dropDuplicates(["doc_id"])
+    # A semi-join here would be moved below the bitmap's join, and shuffle all texts.
+    fetched = likely_matches(texts, "doc_id", wanted, "member").dropDuplicates(["doc_id"])
     links = (
         wanted.join(fetched, F.col("doc_id") == F.col("member"))
         .select("tile", "member", "text")
