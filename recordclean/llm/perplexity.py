@@ -93,7 +93,8 @@ def judge_perplexity(docs: DataFrame, trusted_ids: DataFrame, quantile: float =
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     ids = trusted_ids.select(F.col("doc_id").cast("long").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
-    trusted = likely_matches(texts, "doc_id", ids, "trusted_id").join(ids, F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    # A semi-join here would be moved below the bitmap's join, and shuffle all texts.
+    trusted = likely_matches(texts, "doc_id", ids, "trusted_id").join(ids, F.col("doc_id") == F.col("trusted_id")).drop("trusted_id")
     model = docs.sparkSession.sparkContext.broadcast(train(trusted))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
