@@ -2,8 +2,10 @@
 
 A unit is a line, or a sentence within a line. Units are compared without regard to case
 and white space. All digests are grouped over the whole corpus; the occurrence with the
-least ``doc_id`` and place is kept. Neighbouring repeated units form a passage, and only
-passages of a given length are reported or removed, so stock phrases stay.
+least ``doc_id`` and place is kept. A passage may begin and end inside a unit: where all
+whole units of a stretch of text stand elsewhere too, every run of ``min_words`` words is
+looked up as well. Repeated units and runs that touch form a passage, and only passages of
+a given length are reported or removed, so stock phrases stay.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordclean.llm.text_arrays import find_words, range_hashes, sequence_hashes, slices, text_bytes
+from recordclean.llm.text_arrays import Texts, Words, find_words, range_hashes, sequence_hashes, slices, text_bytes
 from recordclean.sources.io import stage
 
 MIN_WORDS = 50
@@ -23,56 +25,164 @@ MIN_WORDS = 50
 _STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            texts = text_bytes(part.column("text"))
-            data = texts.data
-            words = find_words(texts)
-            if not len(words.start):
-                continue
-            # A unit ends with its line, or with a full stop before white space; it holds the white space after it.
-            feed = np.concatenate([[0], np.cumsum(data == 0x0A)])
-            gap_end = np.append(words.start[1:], len(data))
-            ends = _STOP[data[words.end - 1]] | (feed[gap_end] > feed[words.end])
-            ends[words.first[1:][words.counts() > 0] - 1] = True
-            last = np.flatnonzero(ends)
-            first = np.append(0, last[:-1] + 1)
-            owner = np.searchsorted(words.first, first, side="right") - 1
-            stop = np.minimum(gap_end[last], texts.offsets[owner + 1])
-            digest = sequence_hashes(range_hashes(texts, words.start, words.end, lower=True), first, last + 1)
-            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            origin = chars[texts.offsets[owner]]
-            number = np.arange(len(first)) - np.searchsorted(owner, owner)
-            take = pa.array(owner)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("doc_id").take(take), part.column("version").take(take), pa.array(number.astype(np.int32)), pa.array(digest.view(np.int64)),
-                    pa.array((last - first + 1).astype(np.int32)), pa.array((chars[words.start[first]] - origin).astype(np.int32)), pa.array((chars[stop] - origin).astype(np.int32)),
-                ],
-                names=["doc_id", "version", "unit", "digest", "n_words", "start", "end"],
-            )
+def _find_units(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and end of every unit, and the text it stands in."""
+    # A unit ends with its line, or with a full stop before white space; it holds the white space after it.
+    feed = np.concatenate([[0], np.cumsum(texts.data == 0x0A)])
+    gap_end = np.append(words.start[1:], len(texts.data))
+    ends = _STOP[texts.data[words.end - 1]] | (feed[gap_end] > feed[words.end])
+    ends[words.first[1:][words.counts() > 0] - 1] = True
+    last = np.flatnonzero(ends) + 1
+    first = np.append(0, last[:-1])
+    return first, last, np.searchsorted(words.first, first, side="right") - 1
+
+
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of ``size`` values from each place on."""
+    span, out = 1, values
+    while span < size:
+        step = min(span, size - span)
+        out = np.minimum(out, np.append(out[step:], np.full(min(step, len(out)), out.max(initial=0))))
+        span += step
+    return out
+
+
+def _anchors(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and digests of short runs of ``size`` words inside long units.
+
+    Chosen by their digests alone, at least one in any ``2 * size - 1`` words of a unit, so
+    that equal parts of different units have equal anchors.
+    """
+    n = len(hashes)
+    at, left = np.arange(n), np.repeat(last, last - first) - np.arange(n)
+    digest = sequence_hashes(hashes, at, np.minimum(at + size, n))
+    low = np.where(left >= 2 * size - 1, _least(digest, size), np.uint64(0))
+    # The greatest of the minima over all windows around a run is its own digest if it is the least of one.
+    high = ~_least(~low[::-1], size)[::-1]
+    chosen = np.flatnonzero((high == digest) & (left >= size))
+    return chosen, digest[chosen]
+
+
+def _places(texts: Texts, words: Words, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
+    """Where runs of words begin and end, in characters of their text; the white space after a run belongs to it."""
+    chars = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
+    origin = chars[texts.offsets[owner]]
+    stop = np.minimum(np.append(words.start, len(texts.data))[last], texts.offsets[owner + 1])
+    return [pa.array((chars[words.start[first]] - origin).astype(np.int32)), pa.array((chars[stop] - origin).astype(np.int32))]
+
+
+def _anchor_size(min_words: int) -> int:
+    # A run of ``min_words`` words without a whole unit has half of them in one unit.
+    return max(1, ((min_words + 1) // 2 + 1) // 2)
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages whose every unit occurs earlier in the corpus, one row each.
+    """Passages that occur earlier in the corpus, one row each.
 
     ``doc_id``, ``version`` (a hash of the text), ``start`` and ``end`` (in characters of the
     original text, end exclusive), ``n_words``, and ``kept_doc_id``, the document that keeps
-    the first occurrence of the passage's longest unit. Null and blank texts have no units,
+    the first occurrence of the passage's longest part. Null and blank texts have no units,
     and rows without a ``doc_id`` are left alone. Equal rows count as one document. Only
     ``doc_id`` and ``text`` are read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"))
-    units = texts.filter("doc_id IS NOT NULL").mapInArrow(_units, "doc_id long, version long, unit int, digest long, n_words int, start int, end int")
-    units = stage(units, "units")
+    size = _anchor_size(min_words)
+
+    def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = text_bytes(part.column("text"))
+                words = find_words(texts)
+                if not len(words.start):
+                    continue
+                hashes = range_hashes(texts, words.start, words.end, lower=True)
+                first, last, owner = _find_units(texts, words)
+                number = np.arange(len(first)) - np.searchsorted(owner, owner)
+                at, digest = _anchors(hashes, first, last, size)
+                of = np.searchsorted(words.first, at, side="right") - 1
+                # Anchors have negative numbers, which tell their first word, and digests of their own.
+                number = np.concatenate([number, words.first[of] - at - 1]).astype(np.int32)
+                digest = np.concatenate([sequence_hashes(hashes, first, last), ~digest])
+                owner, first, last = np.concatenate([owner, of]), np.concatenate([first, at]), np.concatenate([last, at + size])
+                take = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array(number), pa.array(digest.view(np.int64)),
+                     pa.array((first - words.first[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)), *_places(texts, words, owner, first, last)],
+                    names=["doc_id", "version", "unit", "digest", "word", "n_words", "start", "end"],
+                )
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                texts = text_bytes(part.column("text"))
+                words = find_words(texts)
+                hashes = range_hashes(texts, words.start, words.end, lower=True)
+                first, last, owner = _find_units(texts, words)
+                at, _ = _anchors(hashes, first, last, size)
+                unit_from = np.searchsorted(owner, np.arange(len(texts)))
+
+                def marks(column: str) -> tuple[np.ndarray, np.ndarray]:
+                    """Which units and anchors the column's lists name."""
+                    lists = part.column(column)
+                    of, number = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+                    units, anchors = np.zeros(len(first), bool), np.zeros(len(hashes), bool)
+                    units[unit_from[of[number >= 0]] + number[number >= 0]] = True
+                    anchors[words.first[of[number < 0]] - number[number < 0] - 1] = True
+                    return units, anchors[at]
+
+                shared, shared_anchors = marks("shared")
+                later, _ = marks("later")
+                begin = np.arange(len(hashes))
+                text = np.repeat(np.arange(len(texts)), words.counts())
+                begin = begin[begin + min_words <= words.first[text + 1]]
+                end = begin + min_words
+
+                def held(flags: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+                    count = np.concatenate([[0], np.cumsum(flags)])
+                    return count[np.maximum(lo, hi)] - count[lo]
+
+                # All whole units of a repeated run stand elsewhere too; if it has none, one of its anchors does.
+                lo, hi = np.searchsorted(first, begin), np.searchsorted(last, end, side="right")
+                may = np.where(hi > lo, held(~shared, lo, hi) == 0, held(shared_anchors, np.searchsorted(at, begin), np.searchsorted(at, end - size, side="right")) > 0)
+                begin, end = begin[may], end[may]
+                unit = np.repeat(np.arange(len(first)), last - first)
+                # Runs within later copies of whole units add nothing to those, but others may begin with them.
+                open_ = ~(later[unit[begin]] & later[unit[end - 1]])
+                owner = text[begin]
+                take = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array((begin - words.first[owner]).astype(np.int32)), pa.array(sequence_hashes(hashes, begin, end).view(np.int64)), pa.array(open_), *_places(texts, words, owner, begin, end)],
+                    names=["doc_id", "version", "word", "digest", "open", "start", "end"],
+                )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text")).filter("doc_id IS NOT NULL")
+    units = stage(texts.mapInArrow(units_of, "doc_id long, version long, unit int, digest long, word int, n_words int, start int, end int"), "units")
     place = F.struct("doc_id", "version", "unit")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    again = units.join(first, "digest").filter(place > F.col("first")).select("doc_id", "version", "unit", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id")).distinct()
-    in_text = Window.partitionBy("doc_id", "version").orderBy("unit")
-    runs = again.withColumn("run", F.col("unit") - F.row_number().over(in_text)).groupBy("doc_id", "version", "run")
-    passages = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.max_by("kept_doc_id", "n_words").alias("kept_doc_id"))
-    return passages.filter(F.col("n_words") >= min_words).drop("run")
+    # Written first, so that the join can split the rows of a frequent digest.
+    first = stage(first, "first-units")
+    shared = units.join(first, "digest").select("doc_id", "version", "unit", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), (place > F.col("first")).alias("later"))
+    shared = stage(shared, "shared-units")
+    again = shared.filter("later AND unit >= 0").drop("unit", "later").distinct()
+
+    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("unit").alias("shared"), F.collect_set(F.when(F.expr("later AND unit >= 0"), F.col("unit"))).alias("later"))
+    copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared", "later")
+    runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, digest long, open boolean, start int, end int"), "runs")
+    place = F.struct("doc_id", "version", "word")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).filter("first < final").drop("final")
+    first = stage(first, "first-runs")
+    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    # Within one text a run must not overlap the one that it repeats.
+    is_later = F.when(same_text, F.col("word") >= F.col("first.word") + min_words).otherwise(place > F.col("first"))
+    long_runs = runs.filter("open").join(first, "digest").filter(is_later).select("doc_id", "version", "word", F.lit(min_words).alias("n_words"), "start", "end", F.col("first.doc_id").alias("kept_doc_id")).distinct()
+
+    in_text = Window.partitionBy("doc_id", "version").orderBy("word", "n_words", "kept_doc_id")
+    reach = F.max(F.col("word") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    parts = again.unionByName(long_runs).withColumn("opens", (F.col("word") > F.coalesce(reach, F.lit(-1))).cast("int"))
+    passages = parts.withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "version", "passage")
+    joined = passages.agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), F.max_by("kept_doc_id", F.struct("n_words", -F.col("word"))).alias("kept_doc_id")
+    )
+    return joined.filter(F.col("n_words") >= min_words).drop("passage")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -24,6 +24,28 @@ def test_planted_passages(spark):
     assert all(left[i] == texts[i] for i in (1, 4, 5, 6, 7, 8)) and left[None] == PASSAGE
 
 
+def test_passages_that_begin_and_end_inside_units(spark):
+    # Made up for the test: 52 words each, cut out of their sentences; the last holds no whole sentence or only parts of one.
+    plain = [f"part{i}" for i in range(120)]
+    short = [w + "." * (i % 11 == 5) for i, w in enumerate(plain)]
+    halves = [f"half{i}" + "." * (i == 60) for i in range(120)]
+    long = [f"long{i}" for i in range(120)]
+    texts = {}
+    for k, words in enumerate((short, halves, long)):
+        texts[10 * k + 1] = " ".join(words)
+        texts[10 * k + 2] = f"{own(10 * k + 2)[:-1]} {' '.join(words[35:87])} {own(10 * k + 3)}"
+        texts[10 * k + 4] = f"{own(10 * k + 4)[:-1]} {' '.join(words[35:84])} {own(10 * k + 5)}"
+    # An earlier text that holds only a whole sentence of the passage doesn't hide the longer match.
+    texts[0] = " ".join(short[39:50])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in find_repeats(docs).collect()}
+    assert set(found) == {2, 12, 22}
+    for k, words in enumerate((short, halves, long)):
+        r = found[10 * k + 2]
+        assert r.n_words == 52 and r.kept_doc_id == 10 * k + 1
+        assert texts[r.doc_id][r.start : r.end].split() == words[35:87]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_repeats(docs).count() == 0 and remove_repeats(docs).count() == 0
