@@ -11,10 +11,17 @@ Keys (a record may have several):
 * email and last name, so a shared inbox does not merge its different users;
 * first name, last name and hire date;
 * first name, last name and birth date (only the HRIS side carries one).
+
+Accents don't count. Last names may also differ by a letter left out, added, changed or
+swapped with its neighbour: two such spellings become equal when each loses one letter at
+most, so these shortened forms serve as keys too, without comparing names in pairs. Short
+last names need both an equal email and an equal first name for that.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +29,17 @@ from recordclean.operators.roster import matchable_email, roster_id
 from recordclean.sources.io import checkpoint_root
 
 
+#: Accented Latin letters and their plain forms.
+_PLAIN = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xDF, 0x250), *range(0x1E00, 0x1F00)]) if "a" <= unicodedata.normalize("NFD", c)[0] <= "z"} | {"ø": "o", "ł": "l", "đ": "d", "ı": "i"}
+
+#: From this length on, a misspelt last name is told from another name by one equal key; shorter ones need email and first name.
+LONG_NAME = 5
+
+
 def letters(c: str) -> Column:
-    """Lower-case letters of a name, without blanks, hyphens, apostrophes or digits."""
-    return F.regexp_replace(F.lower(F.col(c)), r"[^\p{L}]", "")
+    """Lower-case letters of a name without accents, blanks, hyphens, apostrophes or digits."""
+    plain = F.translate(F.lower(F.col(c)), "".join(_PLAIN), "".join(_PLAIN.values()))
+    return F.regexp_replace(plain, r"[^\p{L}]", "")
 
 
 def person_records(clean: DataFrame, roster: DataFrame) -> DataFrame:
@@ -71,7 +86,19 @@ def blocking_keys(records: DataFrame) -> DataFrame:
     keys = F.array_compact(
         F.array(key("e", "_email", "_last"), key("h", "_first", "_last", "_hired"), key("b", "_first", "_last", "_born"))
     )
-    return records.select("record_id", F.explode(keys).alias("key"))
+    exact = records.select("record_id", F.explode(keys).alias("key"))
+
+    in_long = [F.when(F.length("_last") >= LONG_NAME, k) for k in (key("me", "_email"), key("mh", "_first", "_hired"), key("mb", "_first", "_born"))]
+    groups = F.array_compact(F.array(key("mf", "_email", "_first"), *in_long))
+    named = records.filter("length(_last) > 2").select("record_id", "_last", F.explode(groups).alias("group"))
+    # Only groups with several spellings matter; their spellings are shortened once each.
+    several = named.groupBy("group").agg(F.min("_last").alias("_a"), F.max("_last").alias("_b")).filter("_a < _b").select("group")
+    spellings = named.select("group", "_last").distinct().join(several, "group", "left_semi")
+    shorter = F.transform(F.sequence(F.lit(1), F.length("_last")), lambda i: F.concat(F.substring("_last", F.lit(1), i - 1), F.substring(F.col("_last"), i + 1, F.length("_last"))))
+    forms = spellings.select("group", "_last", F.explode(F.array_distinct(F.concat(F.array("_last"), shorter))).alias("form"))
+    shared = forms.groupBy("group", "form").agg(F.min("_last").alias("_a"), F.max("_last").alias("_b")).filter("_a < _b").select("group", "form")
+    linked = forms.join(shared, ["group", "form"]).select("group", "_last", F.concat_ws("|", "group", "form").alias("key"))
+    return exact.unionByName(named.join(linked, ["group", "_last"]).select("record_id", "key"))
 
 
 def link_persons(records: DataFrame) -> DataFrame:

@@ -46,6 +46,17 @@ def test_links_follow_keys_transitively_and_keep_shared_inboxes_apart(spark):
     assert sizes[person[("hris", "1")]] == 3
 
 
+def test_misspelt_last_names_are_linked(spark):
+    # Made-up people: 1 to 5 are one person, spelt in five ways; 6 shares the inbox, 7 the first name and date.
+    d, other = dt.date(2020, 1, 1), dt.date(2021, 6, 1)
+    rows = [
+        clean_row(1, "Ann", "Müller", "ann@x.com", d), clean_row(2, "Ann", "Muller", "ann@x.com", other), clean_row(3, "Ann", "Mulelr", "ann@x.com", dt.date(2019, 1, 1)),
+        clean_row(4, "Ann", "Mullers", "a@x.com", d), clean_row(5, "A", "Mullr", "ann@x.com", None), clean_row(6, "Bo", "Fox", "ann@x.com", other), clean_row(7, "Ann", "Sommer", "s@x.com", d),
+    ]
+    linked = link_persons(person_records(spark.createDataFrame(rows, CLEAN_SCHEMA), spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS))))
+    assert {r.source_id: r.records for r in linked.collect()} == {**dict.fromkeys("12345", 5), "6": 1, "7": 1}
+
+
 def test_a_long_chain_is_one_person(spark):
     # Made-up people: each record shares its address with the one before and its name and date with the next.
     d = dt.date(2020, 1, 1)
