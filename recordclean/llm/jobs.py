@@ -17,6 +17,8 @@ from recordclean.llm.quality_rules import judge
 from recordclean.llm.repeated_passages import find_repeats
 from recordclean.llm.syncmers import compare_with_edits
 from recordclean.llm.token_files import read_token_index, write_token_files
+from recordclean.llm.web_archives import page_of, read_archives, write_archives
+from recordclean.llm.whitening import whiten
 from recordclean.sources.io import new_work_dir, read_table
 
 
@@ -83,3 +85,18 @@ def trusted_text_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge documents by a language model of those labelled as good and not toxic."""
     trusted = read_table(spark, sf_dir, "labels").filter("quality = 1 AND toxic = 0")
     return judge_perplexity(read_table(spark, sf_dir, "documents"), trusted)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC files, repeated ones as revisits, and list what the files hold."""
+    path = new_work_dir(spark, "web-archives")
+    write_archives(read_table(spark, sf_dir, "pages"), path)
+    records = read_archives(spark, path).filter("record_type IN ('response', 'revisit')")
+    return records.select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"), "intact"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the eight components of greatest variance, each in units of its spread."""
+    return whiten(read_table(spark, sf_dir, "embeddings"))
