@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,26 +85,25 @@ def violation_summary(
 ) -> DataFrame:
     """Counts of key, uniqueness, NOT NULL and length violations, one row per check.
 
-    NOT NULL and length checks are counted in one pass without exploding rows; the key
-    and uniqueness checks each need one aggregation by their columns.
+    Keys and unique values are counted in one aggregation, which also carries the NOT NULL and
+    length violations of each row, so the table is read and shuffled once.
     """
-    nulls = sum((F.count_if(F.col(c).isNull()) for c in not_null), F.lit(0))
-    too_long = sum((F.count_if(F.char_length(F.col(c)) > n) for c, n in limits.items()), F.lit(0))
-    per_row = df.agg(nulls.cast("bigint").alias("not_null"), too_long.cast("bigint").alias("max_length")).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("not_null").alias("check"), F.col("not_null").alias("violations")),
-                F.struct(F.lit("max_length").alias("check"), F.col("max_length").alias("violations")),
-            )
-        )
-    )
-    pk = check_primary_key(df, keys).agg(F.count(F.lit(1)).alias("violations")).select(F.lit("primary_key").alias("check"), "violations")
-    repeated = (
-        df.filter(F.col(unique).isNotNull())
-        .groupBy(unique)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("violations"))
-        .select(F.lit("unique").alias("check"), "violations")
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    nulls = sum((F.col(c).isNull().cast("bigint") for c in not_null), F.lit(0).cast("bigint"))
+    too_long = sum((F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)).cast("bigint") for c, n in limits.items()), F.lit(0).cast("bigint"))
+    none = F.lit(0).cast("bigint")
+    key = F.struct(F.lit(True).alias("is_key"), F.to_json(F.struct(*keys)).alias("value"), any_null.alias("broken"), nulls.alias("nulls"), too_long.alias("too_long"))
+    value = F.struct(F.lit(False).alias("is_key"), F.col(unique).cast("string").alias("value"), F.lit(False).alias("broken"), none.alias("nulls"), none.alias("too_long"))
+    counts = (
+        df.select(F.inline(F.array(key, value)))
+        .groupBy("is_key", "value", "broken")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("nulls").alias("nulls"), F.sum("too_long").alias("too_long"))
     )
-    return pk.unionByName(repeated).unionByName(per_row)
+    found = {
+        "primary_key": F.count_if(F.col("is_key") & (F.col("broken") | (F.col("n") > 1))),
+        "unique": F.count_if(~F.col("is_key") & F.col("value").isNotNull() & (F.col("n") > 1)),
+        "not_null": F.coalesce(F.sum("nulls"), none),
+        "max_length": F.coalesce(F.sum("too_long"), none),
+    }
+    totals = counts.agg(*[total.alias(name) for name, total in found.items()])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("violations")) for name in found])))

@@ -34,9 +34,17 @@ def dedupe_by_key(
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column] = EXTRACT_ORDER) -> DataFrame:
-    """Keep the last whole row of every key under ``order_by``."""
-    return dedupe_by_key(df, keys, order_by, descending=True)
+def first_rows_with_counts(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = EXTRACT_ORDER, count_as: str = "_copies"
+) -> DataFrame:
+    """Like :func:`dedupe_by_key`, with the number of rows that each kept row stands for.
+
+    An aggregation combined map-side, so a hot key forwards one row per task. The counts add
+    up to all input rows, which tells their number without reading them a second time.
+    """
+    ranked = F.struct(*[F.struct(F.col(c).isNull(), F.col(c)) for c in order_by]).alias("order")
+    first = F.min(F.struct(ranked, F.struct(*df.columns).alias("row"))).alias("first")
+    return df.groupBy(*keys).agg(first, F.count(F.lit(1)).alias(count_as)).select("first.row.*", count_as)
 
 
 def drop_repeated_lines(df: DataFrame, line_keys: Sequence[str] = ("src_file", "src_line")) -> DataFrame:

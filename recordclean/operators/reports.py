@@ -31,26 +31,20 @@ def share_of_total(count_col: str, *partition: str) -> Column:
 
 def dept_summary(clean: DataFrame) -> DataFrame:
     """Headcount, pay range and mean tenure per department; largest headcount first."""
-    return (
-        clean.groupBy("department")
-        .agg(
-            F.count(F.lit(1)).alias("headcount"),
-            exact_mean("salary", 2).alias("avg_salary"),
-            F.min("salary").alias("min_salary"),
-            F.max("salary").alias("max_salary"),
-            exact_mean("tenure_years", 1, 4).alias("avg_tenure_years"),
-        )
-        .orderBy(F.col("headcount").desc(), F.col("department").asc_nulls_last())
+    summary = clean.groupBy("department").agg(
+        F.count(F.lit(1)).alias("headcount"),
+        exact_mean("salary", 2).alias("avg_salary"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+        exact_mean("tenure_years", 1, 4).alias("avg_tenure_years"),
     )
+    return order_report(summary, "headcount", descending=True, then="department")
 
 
 def salary_band_summary(clean: DataFrame) -> DataFrame:
     """Headcount and mean salary per band, lowest mean first (NULL mean last)."""
-    return (
-        clean.groupBy("salary_band")
-        .agg(F.count(F.lit(1)).alias("headcount"), exact_mean("salary", 2).alias("avg_salary"))
-        .orderBy(F.col("avg_salary").asc_nulls_last(), F.col("salary_band"))
-    )
+    summary = clean.groupBy("salary_band").agg(F.count(F.lit(1)).alias("headcount"), exact_mean("salary", 2).alias("avg_salary"))
+    return order_report(summary, "avg_salary", then="salary_band")
 
 
 def clean_count(clean: DataFrame) -> DataFrame:
@@ -65,9 +59,10 @@ def dept_avg_salary(clean: DataFrame) -> DataFrame:
     return clean.groupBy("department").agg(exact_mean("salary", 2).alias("avg_salary"))
 
 
-def order_report(df: DataFrame, by: str, descending: bool = False) -> DataFrame:
-    """Order like a relational report: NULLs last ascending, first descending."""
-    return df.orderBy(F.col(by).desc_nulls_first() if descending else F.col(by).asc_nulls_last())
+def order_report(df: DataFrame, by: str, descending: bool = False, then: str | None = None) -> DataFrame:
+    """Order like a relational report: NULLs last ascending, first descending; ties by ``then``, ascending."""
+    order = F.col(by).desc_nulls_first() if descending else F.col(by).asc_nulls_last()
+    return df.orderBy(order, *([F.col(then).asc_nulls_last()] if then else []))
 
 
 def preview(df: DataFrame, order_by: list[Column], n: int = 5) -> DataFrame:

@@ -25,12 +25,22 @@ from recordclean.sources import io
 log = logging.getLogger(__name__)
 
 
+def _run_logged_load(spark: SparkSession, data_dir: str, name: str) -> str:
+    work = io.new_work_dir(spark, name)
+    run_load(
+        raw_extract(spark, data_dir), f"{work}/employees_clean", f"{work}/employees_rejected", DEFAULT_AS_OF, DEFAULT_RUN_TS, log_path=f"{work}/load_log"
+    )
+    return work
+
+
 def clean_employee_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch load into a fresh target and return the clean table as written."""
-    work = io.new_work_dir(spark, "clean_employee_load")
-    report = run_load(raw_extract(spark, data_dir), f"{work}/employees_clean", f"{work}/employees_rejected", DEFAULT_AS_OF, DEFAULT_RUN_TS)
-    log.info("load counts: %s", report)
-    return io.read_snapshot(spark, f"{work}/employees_clean")
+    return io.read_snapshot(spark, f"{_run_logged_load(spark, data_dir, 'clean_employee_load')}/employees_clean")
+
+
+def load_observed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch load once and return its run log."""
+    return spark.read.parquet(f"{_run_logged_load(spark, data_dir, 'load_observed_counts')}/load_log")
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

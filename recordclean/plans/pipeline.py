@@ -6,16 +6,16 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recordclean.functions.columns import parse_id
-from recordclean.operators.constraints import violation_summary
+from recordclean.functions.columns import as_date_literal, as_timestamp_literal, parse_id
 from recordclean.functions.rules import Rule
-from recordclean.operators.dedupe import dedupe_by_key, drop_repeated_lines
+from recordclean.operators.constraints import violation_summary
+from recordclean.operators.dedupe import dedupe_by_key, drop_repeated_lines, first_rows_with_counts
 from recordclean.operators.validate import clean_accepted, flag_rows, quarantine_rows, split_valid
-from recordclean.schemas import EXTRACT_ORDER
-from recordclean.sources.io import append_rejects, stage, write_snapshot
+from recordclean.schemas import EXTRACT_ORDER, REASON_EMAIL, REASON_FUTURE, REASON_MISSING, REASONS
+from recordclean.sources.io import append_rejects, append_rows, read_raw_csv, stage, write_snapshot
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 
@@ -101,13 +101,14 @@ def stage_counts(raw: DataFrame, flagged: DataFrame) -> DataFrame:
 
 @dataclass
 class LoadReport:
-    """Row counts of one load."""
+    """Row counts of one load, and how many keys or rows of its clean table break each constraint."""
 
     raw: int
     deduplicated: int
     accepted: int
     rejected: int
     rejected_by_reason: dict[str, int]
+    violations: dict[str, int]
 
 
 def run_load(
@@ -117,33 +118,75 @@ def run_load(
     as_of: dt.date | str = DEFAULT_AS_OF,
     run_ts: dt.datetime | str = dt.datetime(2027, 1, 1, 2, 0, 0),
     order_by: Sequence[str] = EXTRACT_ORDER,
-    check_constraints: bool = True,
+    log_path: str | None = None,
 ) -> LoadReport:
-    """The batch job: clean ``raw``, replace the clean table, append the rejects.
+    """The batch job: clean ``raw``, replace the clean table, append the rejects, log the run.
 
     The flagged survivors are staged once as Parquet under the shared checkpoint folder,
     so the two writes read them instead of repeating the dedupe shuffle, and a lost
-    executor only costs a re-read. The raw row count is a separate count of the input,
-    which Parquet answers from file footers. Both writes are Parquet: the clean table gets
-    a new version (see ``read_snapshot``) and the rejects are appended with ``rejected_at`` (a rerun
-    appends them again).
+    executor only costs a re-read. Row counts are observed while they are staged: each
+    survivor knows how many raw rows it stands for, so the input is read once, and a task
+    that is repeated counts once. Constraint violations are counted before the clean table is
+    written, and reported, not enforced: the target keeps every clean row.
+
+    Both writes are Parquet: the clean table gets a new version (see ``read_snapshot``) and the
+    rejects are appended with ``rejected_at`` (a rerun appends them again). With ``log_path``,
+    a finished run appends one row to that table.
     """
-    raw_rows = raw.agg(F.count(F.lit(1))).first()[0]
-    flagged = stage(flag_rows(dedupe_by_key(raw, ["employee_id"], order_by), as_of), "flagged")
+    survivors = first_rows_with_counts(raw, ["employee_id"], order_by)
+    counts = Observation()
+    reason = F.col("_reject_reason")
+    by_reason = [F.count(F.when(reason == r, 1)).alias(r) for r in REASONS]
+    observed = flag_rows(survivors, as_of).observe(
+        counts, F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("deduplicated"), F.count(reason).alias("rejected"), *by_reason
+    )
+    flagged = stage(observed, "flagged")
     accepted, rejected_flagged = split_valid(flagged)
     clean = clean_accepted(accepted, as_of)
-    if check_constraints:
-        # Violations are reported, not enforced: the target keeps every clean row.
-        violation_summary(clean).collect()
+    violations = {row["check"]: row["violations"] for row in violation_summary(clean).collect()}
     write_snapshot(clean, clean_path)
     append_rejects(quarantine_rows(rejected_flagged), rejects_path, run_ts)
-    totals = flagged.groupBy("_reject_reason").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_reason = {r["_reject_reason"]: r["n"] for r in totals if r["_reject_reason"] is not None}
-    accepted_n = sum(r["n"] for r in totals if r["_reject_reason"] is None)
-    return LoadReport(
-        raw=raw_rows,
-        deduplicated=accepted_n + sum(by_reason.values()),
-        accepted=accepted_n,
-        rejected=sum(by_reason.values()),
-        rejected_by_reason=by_reason,
+    found = {name: n or 0 for name, n in counts.get.items()}
+    report = LoadReport(
+        raw=found["raw"],
+        deduplicated=found["deduplicated"],
+        accepted=found["deduplicated"] - found["rejected"],
+        rejected=found["rejected"],
+        rejected_by_reason={r: found[r] for r in REASONS},
+        violations=violations,
+    )
+    if log_path:
+        append_rows(log_row(raw.sparkSession, report, as_of, run_ts), log_path)
+    return report
+
+
+def log_row(spark: SparkSession, report: LoadReport, as_of: dt.date | str, run_ts: dt.datetime | str) -> DataFrame:
+    """One row of the run log."""
+    counts = {
+        "raw_rows": report.raw,
+        "deduplicated": report.deduplicated,
+        "accepted": report.accepted,
+        "rejected": report.rejected,
+        "missing_required": report.rejected_by_reason[REASON_MISSING],
+        "invalid_email": report.rejected_by_reason[REASON_EMAIL],
+        "future_hire_date": report.rejected_by_reason[REASON_FUTURE],
+        "key_violations": report.violations["primary_key"],
+        "email_violations": report.violations["unique"],
+        "null_violations": report.violations["not_null"],
+        "length_violations": report.violations["max_length"],
+    }
+    return spark.range(1).select(
+        as_timestamp_literal(run_ts).alias("run_ts"),
+        as_date_literal(as_of).alias("as_of"),
+        *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()],
     )
+
+
+def load_csv_extracts(spark: SparkSession, path: str | Sequence[str], clean_path: str, rejects_path: str, **options) -> LoadReport:
+    """:func:`run_load` from header CSV files: the first record of an id in file order survives.
+
+    Files are ordered by path and records by their place in the file, so it does not matter
+    how records are spread over files, or files over tasks, as long as that order stays.
+    """
+    raw = read_raw_csv(spark, path, keep_file_order=True)
+    return run_load(raw, clean_path, rejects_path, order_by=("src_file", "file_order"), **options)

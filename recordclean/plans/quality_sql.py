@@ -118,6 +118,23 @@ CONSTRAINT_VIOLATION_SUMMARY_SQL = over_clean(
     + " FROM clean)"
 )
 
+# The run log after one load.
+LOAD_OBSERVED_COUNTS_SQL = over_clean(
+    """SELECT TIMESTAMP '2027-01-01 02:00:00' AS run_ts, DATE '2027-01-01' AS as_of,
+      (SELECT COUNT(*) FROM employees_raw) AS raw_rows, COUNT(*) AS deduplicated,
+      COUNT(*) FILTER (_reject_reason IS NULL) AS accepted, COUNT(_reject_reason) AS rejected,
+      COUNT(*) FILTER (_reject_reason = 'Missing required field') AS missing_required,
+      COUNT(*) FILTER (_reject_reason = 'Invalid email') AS invalid_email,
+      COUNT(*) FILTER (_reject_reason = 'Future hire_date') AS future_hire_date,
+      (SELECT COUNT(*) FROM (SELECT 1 FROM clean GROUP BY employee_id HAVING employee_id IS NULL OR COUNT(*) > 1)) AS key_violations,
+      (SELECT COUNT(*) FROM (SELECT 1 FROM clean WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1)) AS email_violations,
+      (SELECT COUNT(*) FILTER (first_name IS NULL) + COUNT(*) FILTER (last_name IS NULL) + COUNT(*) FILTER (full_name IS NULL)
+        + COUNT(*) FILTER (email IS NULL) + COUNT(*) FILTER (hire_date IS NULL) FROM clean) AS null_violations,
+      (SELECT """
+    + " + ".join(f"COUNT(*) FILTER (length({c}) > {n})" for c, n in _LIMITS.items())
+    + " FROM clean) AS length_violations FROM flagged"
+)
+
 QUARANTINE_BY_SOURCE_FILE_SQL = over_clean(
     """SELECT r.src_file, r.rejection_reason, r.rows, r.rows / s.n AS share FROM
       (SELECT src_file, _reject_reason AS rejection_reason, COUNT(*) AS rows FROM flagged

@@ -29,6 +29,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "recursiveFileLookup": "true",
 }
 
 # Writer settings that read back to the same rows: quoted where needed, quotes doubled,
@@ -61,16 +62,21 @@ def read_raw_csv(
     With the default fixed schema, columns are taken by position; short records are
     padded with NULL and extra fields dropped. Empty and ``""`` fields are NULL.
 
-    ``keep_file_order`` adds ``src_file`` and ``file_order`` so "the first row of a key"
-    can mean the first in the file: with quoted line breaks allowed each file is read
-    by one task, in order, so the id Spark assigns at the scan increases along the file.
+    Files in folders below ``path`` are read too.
+
+    ``keep_file_order`` adds ``src_file``, the file's path, and ``file_order`` so "the first row
+    of a key" can mean the first in the file: with quoted line breaks allowed each file is read
+    by one task, in order, so the id Spark assigns at the scan increases along the file, however
+    files are grouped into tasks.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
     if keep_file_order:
-        df = df.select("*", F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("file_order"))
+        # Paths come percent-encoded, which would order them differently.
+        path_text = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        df = df.select("*", path_text.alias("src_file"), F.monotonically_increasing_id().alias("file_order"))
     return df
 
 
@@ -161,19 +167,28 @@ def write_clustered(
     A range repartition on the partition and sort columns spreads a hot partition value
     (one department may hold a quarter of the rows) over several writer tasks, and the
     sort gives tight row-group statistics, so filters on any of these columns skip data.
+    Folders are named by the partition value behind a ``=``, which keeps an empty text apart
+    from NULL; :func:`read_clustered` takes it off again.
     """
     keys = [partition_by, *sort_by]
     laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keyed = laid_out.withColumn(f"{partition_by}_key", F.concat(F.lit("="), F.col(partition_by).cast("string"))).drop(partition_by)
     (
-        laid_out.write.option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(partition_by)
+        keyed.write.option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(f"{partition_by}_key")
         .parquet(path)
     )
 
 
-def read_clustered(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:
-    """Read a table written by :func:`write_clustered` with its schema and column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_clustered(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA, partition_by: str = "department") -> DataFrame:
+    """Read a table written by :func:`write_clustered` with its schema and column order.
+
+    Filters on the partition column skip whole folders.
+    """
+    key = f"{partition_by}_key"
+    stored = T.StructType([f for f in schema.fields if f.name != partition_by] + [T.StructField(key, T.StringType())])
+    value = F.substring(key, 2, (1 << 31) - 1).cast(schema[partition_by].dataType).alias(partition_by)
+    return spark.read.schema(stored).parquet(path).select(*[value if f == partition_by else f for f in schema.fieldNames()])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

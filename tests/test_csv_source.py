@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from recordclean.plans.pipeline import clean_employees
-from recordclean.sources.io import read_raw_csv
+import pytest
+
+from recordclean.plans.pipeline import clean_employees, load_csv_extracts
+from recordclean.sources.io import read_raw_csv, read_snapshot
 
 HEADER = (
     "employee_id,first_name,last_name,email,hire_date,job_title,department,salary,manager_id,"
@@ -34,3 +36,26 @@ def test_first_row_in_file_order(spark, tmp_path):
     raw = read_raw_csv(spark, str(tmp_path / "y.csv"), keep_file_order=True)
     clean = clean_employees(raw, "2027-01-01", order_by=("src_file", "file_order")).clean.collect()
     assert [r.first_name for r in clean] == ["Name1"]
+
+
+@pytest.mark.parametrize("per_file, task_bytes", [(1000, "128m"), (7, "128m"), (7, "1k"), (1, "4k")])
+def test_load_does_not_depend_on_files_or_tasks(spark, tmp_path, per_file, task_bytes):
+    # Made-up extract: every id occurs several times, some records span lines, file names hold
+    # characters that are encoded in paths.
+    lines = [f'{i * 7 % 20},Name{i},Last,n{i}@example.com,2020-01-01,t,d,{i},,"{i} ""B"" St\nApt, {i}",c,s,z,b,Active' for i in range(100)]
+    for part, start in enumerate(range(0, 100, per_file)):
+        folder = tmp_path / "in" / ("a b" if start < 50 else "a+é")
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{part:03d}.csv").write_text(HEADER + "\n".join(lines[start : start + per_file]) + "\n")
+    settings = {"spark.sql.files.maxPartitionBytes": task_bytes, "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        report = load_csv_extracts(spark, str(tmp_path / "in"), str(tmp_path / "clean"), str(tmp_path / "rejects"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert (report.raw, report.accepted) == (100, 20)
+    clean = read_snapshot(spark, str(tmp_path / "clean")).collect()
+    assert sorted((int(r.first_name[4:]), r.address) for r in clean) == [(i, f'{i} "B" St\nApt, {i}') for i in range(20)]

@@ -34,6 +34,7 @@ PAIRS = [
     (roster_jobs, roster_sql),
     (org_jobs, org_sql),
     (load_jobs, report_sql),
+    (load_jobs, quality_sql),
     (feed_jobs, feed_sql),
     (synth_jobs, synth_sql),
 ]

@@ -37,15 +37,17 @@ def test_csv_round_trip(spark, odd, tmp_path):
 
 
 def test_clustered_layout_prunes_and_round_trips(spark, odd, tmp_path):
-    clean = jobs.clean_rows(spark, odd)
+    blank = F.when(F.col("department") == "Support", "").otherwise(F.col("department"))
+    clean = jobs.clean_rows(spark, odd).withColumn("department", blank)
     path = str(tmp_path / "clustered")
     io.write_clustered(clean, path)
     back = io.read_clustered(spark, path)
     assert multiset(back) == multiset(clean)
-    dept = clean.filter(F.col("department").isNotNull()).first().department
+    assert clean.filter("department = ''").count() and clean.filter("department IS NULL").count()
+    dept = clean.filter("department <> ''").first().department
     picked = back.filter(F.col("department") == dept)
     assert multiset(picked) == multiset(clean.filter(F.col("department") == dept))
-    assert "PartitionFilters: [isnotnull(department" in picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(department_key" in picked._jdf.queryExecution().executedPlan().toString()
     recent = back.filter(F.col("hire_date") >= dt.date(2020, 1, 1))
     assert multiset(recent) == multiset(clean.filter(F.col("hire_date") >= dt.date(2020, 1, 1)))
     assert multiset(back.filter(F.col("department").isNull())) == multiset(clean.filter(F.col("department").isNull()))
@@ -128,11 +130,32 @@ def test_run_load_counts_and_rerun(spark, odd, tmp_path):
 
     raw = jobs.raw_extract(spark, odd)
     clean_path, rejects_path = str(tmp_path / "clean"), str(tmp_path / "rejects")
-    report = run_load(raw, clean_path, rejects_path)
+    log_path = str(tmp_path / "log")
+    report = run_load(raw, clean_path, rejects_path, log_path=log_path)
+    first_log = spark.read.parquet(log_path).collect()
     counts = dict(jobs.load_stage_counts(spark, odd).collect())
     assert (report.raw, report.deduplicated, report.accepted, report.rejected) == (
         counts["raw"], counts["deduplicated"], counts["accepted"], counts["rejected"])
     assert multiset(io.read_snapshot(spark, clean_path)) == multiset(jobs.clean_rows(spark, odd))
-    run_load(raw, clean_path, rejects_path)
+    run_load(raw, clean_path, rejects_path, run_ts="2027-01-02 02:00:00", log_path=log_path)
+    both = spark.read.parquet(log_path).orderBy("run_ts").collect()
+    assert len(both) == 2 and both[0] == first_log[0] and both[1][1:] == both[0][1:]
     assert io.read_snapshot(spark, clean_path).count() == report.accepted
     assert spark.read.parquet(rejects_path).count() == 2 * report.rejected
+
+
+def test_load_of_an_empty_extract_is_logged(spark, odd, tmp_path):
+    from recordclean.plans.pipeline import run_load
+
+    report = run_load(jobs.raw_extract(spark, odd).limit(0), str(tmp_path / "clean"), str(tmp_path / "rejects"), log_path=str(tmp_path / "log"))
+    assert (report.raw, report.accepted, report.rejected, report.violations["primary_key"]) == (0, 0, 0, 0)
+    assert spark.read.parquet(str(tmp_path / "log")).first().raw_rows == 0
+    assert io.read_snapshot(spark, str(tmp_path / "clean")).count() == 0
+
+
+def test_default_status_only_where_the_column_is_absent(spark):
+    from recordclean.operators.constraints import apply_defaults
+
+    rows = spark.createDataFrame([(1, None), (2, "Inactive")], "employee_id int, status string")
+    assert [r.status for r in apply_defaults(rows.drop("status")).collect()] == ["Active", "Active"]
+    assert [r.status for r in apply_defaults(rows).collect()] == [None, "Inactive"]
