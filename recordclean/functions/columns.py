@@ -27,8 +27,10 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_date_literal(value: dt.date | str) -> Column:
-    """A date literal from a ``date`` or an ISO string."""
+def as_date_literal(value: dt.date | str | Column) -> Column:
+    """A date literal from a ``date`` or an ISO string; a column of dates stays as it is."""
+    if isinstance(value, Column):
+        return value
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)

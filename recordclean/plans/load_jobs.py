@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from recordclean.functions.columns import as_timestamp_literal
 from recordclean.operators import constraints as K
 from recordclean.operators import history as H
+from recordclean.operators.enforcement import LOADED, enforce_constraints
 from recordclean.plans.history_jobs import new_clean_rows
 from recordclean.plans.jobs import DEFAULT_RUN_TS, clean_rows, raw_extract, reject_quarantine
 from recordclean.plans.pipeline import DEFAULT_AS_OF, clean_employees, run_load
@@ -43,6 +44,30 @@ def load_observed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_run_logged_load(spark, data_dir, 'load_observed_counts')}/load_log")
 
 
+def ordered_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows with the file, line and extract time of their raw rows."""
+    return clean_employees(raw_extract(spark, data_dir), DEFAULT_AS_OF, keep=EXTRACT_ORDER).clean
+
+
+def load_enforced(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Offer clean rows to a new table that enforces its constraints, and return each row's outcome.
+
+    Rows it takes are written to ``target`` with the clean columns; the others go to
+    ``quarantine``, with the constraint that each of them breaks.
+    """
+    judged = io.stage(enforce_constraints(rows), "judged")
+    io.write_snapshot(io.cast_to_schema(judged.filter(F.col("outcome") == LOADED), CLEAN_SCHEMA), target)
+    io.append_rows(judged.filter(F.col("outcome") != LOADED).withColumnRenamed("outcome", "broken_constraint"), quarantine)
+    return judged
+
+
+def constraint_enforced_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clean rows into a table that enforces its constraints; one row per clean row and its outcome."""
+    work = io.new_work_dir(spark, "constraint_enforced_load")
+    judged = load_enforced(ordered_clean_rows(spark, data_dir), f"{work}/employees_clean", f"{work}/employees_refused")
+    return judged.select("src_file", "src_line", "employee_id", "email", "outcome")
+
+
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table written as header CSV files, read back with the clean schema."""
     path = f"{io.new_work_dir(spark, 'clean_csv_export')}/employees_clean_csv"

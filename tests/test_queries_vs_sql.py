@@ -8,6 +8,8 @@ import pytest
 
 from tests.helpers import assert_same
 from recordclean.plans import (
+    audit_jobs,
+    audit_sql,
     clean_sql,
     feed_jobs,
     feed_sql,
@@ -27,6 +29,7 @@ from recordclean.plans import (
 )
 
 PAIRS = [
+    (audit_jobs, audit_sql),
     (jobs, clean_sql),
     (jobs, report_sql),
     (quality_jobs, quality_sql),
