@@ -55,16 +55,16 @@ def take_by_two_keys(rows: DataFrame) -> DataFrame:
     taken, left, before = None, rows.select("place", "key", "value"), None
     while True:
         count = left.count()
-        if not count and taken is not None:
-            return taken
-        if before is not None and (count <= WALKED_ROWS or count > before * 0.7):
+        walk = before is not None and (count <= WALKED_ROWS or count > before * 0.7)
+        if walk:
             # Rounds no longer pay: the first rows in order depend on no others.
             first = left.orderBy("place").limit(WALKED_ROWS).coalesce(1).sortWithinPartitions("place")
-            found = first.mapInArrow(_take_in_order, left.schema)
+            found = stage(first.mapInArrow(_take_in_order, left.schema), "taken")
         else:
-            found = _first_under_both(left)
-        found = stage(found, "taken")
+            found = stage(_first_under_both(left), "taken")
         taken = found if taken is None else taken.unionByName(found)
+        if not count or (walk and count <= WALKED_ROWS):
+            return taken
         left = stage(left.join(found, "key", "left_anti").join(found, "value", "left_anti").select("place", "key", "value"), "unsettled")
         before = count
 
