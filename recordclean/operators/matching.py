@@ -101,28 +101,34 @@ def blocking_keys(records: DataFrame) -> DataFrame:
     return exact.unionByName(named.join(linked, ["group", "_last"]).select("record_id", "key"))
 
 
-def link_persons(records: DataFrame) -> DataFrame:
-    """Assign every record the least record id of its connected component as ``person_id``.
+def connect(members: DataFrame, pairs: DataFrame, member: str) -> DataFrame:
+    """``member, label``: members linked by shared keys, directly or through others, get one label.
 
-    Each round offers every record the least label of its keys and then follows labels to
+    ``pairs`` has rows of ``member`` and ``key``. The label is the least member of a group. Each
+    round offers every member the least label of its keys and then follows labels to
     their own labels, so the rounds grow with the logarithm of the longest chain. It ends
     when no label moves.
     """
-    checkpoint_root(records.sparkSession)
-    pairs = blocking_keys(records).checkpoint(eager=True)
-    labels = records.select("record_id", F.col("record_id").alias("label"))
+    checkpoint_root(members.sparkSession)
+    labels = members.select(member, F.col(member).alias("label"))
     while True:
-        per_key = pairs.join(labels, "record_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = pairs.join(per_key, "key").groupBy("record_id").agg(F.min("key_label").alias("offer"))
-        nxt = labels.join(offered, "record_id", "left").select(
-            "record_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
+        per_key = pairs.join(labels, member).groupBy("key").agg(F.min("label").alias("key_label"))
+        offered = pairs.join(per_key, "key").groupBy(member).agg(F.min("key_label").alias("offer"))
+        nxt = labels.join(offered, member, "left").select(
+            member, F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
         ).checkpoint(eager=True)
-        followed = nxt.select(F.col("record_id").alias("label"), F.col("label").alias("_next"))
-        nxt = nxt.join(followed, "label").select("record_id", F.least("label", "_next").alias("label"), "_moved").checkpoint(eager=True)
+        followed = nxt.select(F.col(member).alias("label"), F.col("label").alias("_next"))
+        nxt = nxt.join(followed, "label").select(member, F.least("label", "_next").alias("label"), "_moved").checkpoint(eager=True)
         moved = nxt.filter("_moved").limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:
-            break
+            return labels
+
+
+def link_persons(records: DataFrame) -> DataFrame:
+    """Assign every record the least record id of its connected component as ``person_id``."""
+    checkpoint_root(records.sparkSession)
+    labels = connect(records, blocking_keys(records).checkpoint(eager=True), "record_id")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("records"))
     return (
         records.join(labels, "record_id")

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from recordclean.operators import roster as RS
+from recordclean.operators.masters import master_records
 from recordclean.operators.matching import link_persons, person_records
-from recordclean.plans.jobs import clean_rows
+from recordclean.plans.jobs import clean_rows, raw_extract
 from recordclean.plans.pipeline import DEFAULT_AS_OF
 from recordclean.sources.io import checkpoint_root, read_table
 
@@ -44,3 +45,8 @@ def duplicate_person_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of both systems with the person it belongs to and that person's record count."""
     checkpoint_root(spark)
     return link_persons(person_records(clean_rows(spark, data_dir), roster(spark, data_dir)))
+
+
+def staff_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per person of both HR systems, with every id the person holds."""
+    return master_records(raw_extract(spark, data_dir), roster(spark, data_dir), DEFAULT_AS_OF)
