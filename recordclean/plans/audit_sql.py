@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recordclean.plans.clean_sql import FLAG_SQL, REASON_SQL, money_sql, over_clean
+from recordclean.plans.clean_sql import CLEAN_SELECT_SQL, FLAG_SQL, REASON_SQL, money_sql, over_clean
 from recordclean.schemas import RAW_COLUMNS
 
 LATE_FILE_RESTATEMENT_SQL = f"""
@@ -61,3 +61,16 @@ RAW_ROW_FATE_SQL = over_clean(
     JOIN (SELECT * FROM flagged) k ON r.employee_id IS NOT DISTINCT FROM k.employee_id
     CROSS JOIN LATERAL (SELECT r.src_file = k.src_file AND r.src_line = k.src_line AS same)"""
 )
+
+ARRIVING_BATCH_KEY_CHECK_SQL = f"""
+WITH kept AS (SELECT *, date_trunc('month', received_at)::DATE AS batch FROM employees_raw
+  QUALIFY row_number() OVER (PARTITION BY date_trunc('month', received_at), employee_id ORDER BY extracted_at, src_file, src_line) = 1),
+flagged0 AS (SELECT *, {FLAG_SQL} FROM kept),
+flagged AS (SELECT *, {REASON_SQL} FROM flagged0),
+clean AS (SELECT batch, src_file, src_line, {CLEAN_SELECT_SQL} FROM flagged WHERE _reject_reason IS NULL),
+judged AS (SELECT batch, src_file, src_line, employee_id, email,
+  employee_id IS NOT NULL AND (employee_id IN (SELECT employee_id FROM employees_current WHERE employee_id IS NOT NULL)
+    OR batch > MIN(batch) OVER (PARTITION BY employee_id)) AS id_taken,
+  email IN (SELECT email FROM employees_current) OR batch > MIN(batch) OVER (PARTITION BY email) AS email_taken FROM clean)
+SELECT * FROM judged WHERE id_taken OR email_taken
+"""
