@@ -24,6 +24,8 @@ from recordclean.llm.text_arrays import range_hashes, slices, text_bytes, words_
 SAMPLE_ROWS = 20_000
 COMMON_PIECES = 400_000
 BATCH_BYTES = 5 << 20
+#: Pieces whose ids are lined up at once.
+SPELLED_PIECES = 100_000
 #: Longer pieces are merged with a heap, because the fold copies its arrays at every merge.
 LONG_PIECE = 256
 
@@ -165,6 +167,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast((common_piece_ids(texts, table), ranks))
+    by_id = spark.sparkContext.broadcast(token_list(ranks) if decode else [])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (common, common_ids), by_rank = known.value
@@ -184,20 +187,23 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
                 )
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_list(known.value[1]) if decode else []
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
                 flat, sizes = known_and_rare(row["known"].values, row["rare"].values)
-                ids, size = spread(flat, sizes, np.frombuffer(row["codes"].as_py(), np.int32))
-                per_text = np.concatenate([[0], np.cumsum(np.frombuffer(row["counts"].as_py(), np.int64))])
-                bounds = np.concatenate([[0], np.cumsum(size)])[per_text].tolist()
-                raw = ids.astype("<u4").tobytes()
-                packed = [raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])]
-                columns = {"doc_id": row["doc_ids"].values, "ids": pa.array(packed, pa.binary())}
-                if decode:
-                    columns["decoded"] = pa.array([decode_ids(i, tokens) for i in packed], pa.binary())
-                yield pa.RecordBatch.from_pydict(columns)
+                codes, doc_ids = np.frombuffer(row["codes"].as_py(), np.int32), row["doc_ids"].values
+                cuts = np.concatenate([[0], np.cumsum(np.frombuffer(row["counts"].as_py(), np.int64))])
+                # Some texts at a time, so that a task holds the ids of these only.
+                parts = np.flatnonzero(np.diff(cuts[1:] // SPELLED_PIECES, prepend=-1)).tolist()
+                for first, last in zip(parts, [*parts[1:], len(doc_ids)]):
+                    ids, size = spread(flat, sizes, codes[cuts[first] : cuts[last]])
+                    bounds = np.concatenate([[0], np.cumsum(size)])[cuts[first : last + 1] - cuts[first]].tolist()
+                    raw = ids.astype("<u4").tobytes()
+                    packed = [raw[4 * a : 4 * b] for a, b in zip(bounds, bounds[1:])]
+                    columns = {"doc_id": doc_ids[first:last], "ids": pa.array(packed, pa.binary())}
+                    if decode:
+                        columns["decoded"] = pa.array([decode_ids(i, by_id.value) for i in packed], pa.binary())
+                    yield pa.RecordBatch.from_pydict(columns)
 
     cut = texts.mapInArrow(split, "doc_ids array<long>, counts binary, codes binary, known array<binary>, rare array<string>")
     merged = cut.withColumn("rare", F.transform("rare", lambda piece: merged_ids(piece, table)))
