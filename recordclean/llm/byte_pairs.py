@@ -9,6 +9,7 @@ bounded sample are merged beforehand; they only save work, the result is the sam
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -67,28 +68,36 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 def piece_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Distinct pieces, the number of each piece of all texts in order, and pieces per text."""
-    found = text_bytes(texts)
-    raw = found.data.tobytes()
+    """The number of each piece of all texts in order, pieces per text, and the distinct pieces by number.
+
+    Texts are cut a slice at a time, as the search for words takes many times their size.
+    """
     numbers: dict[str, int] = {}
     number = lambda piece: numbers.setdefault(piece, len(numbers))
-    if _OTHER_SPACE.search(raw.decode()):
-        rows = [[number(p) for p in PIECES.findall(t or "")] for t in texts.to_pylist()]
-        return np.array([c for r in rows for c in r], np.int64), np.array([len(r) for r in rows], np.int64), list(numbers)
-    # The pattern always cuts before white space, so words with their leading blanks split alone.
-    start, first = words_with_blanks(found)
-    end = np.append(start[1:], len(raw))
-    _, chosen, word = np.unique(range_hashes(found, start, end), return_index=True, return_inverse=True)
-    flat: list[int] = []
-    sizes: list[int] = []
-    for a, b in zip(start[chosen].tolist(), end[chosen].tolist()):
-        text = raw[a:b].decode()
-        # Letters after at most one blank are one piece, which spares most words the pattern.
-        split = [text] if text.removeprefix(" ").isalpha() else PIECES.findall(text)
-        flat += map(number, split)
-        sizes.append(len(split))
-    codes, size = spread(np.array(flat, np.int64), np.array(sizes, np.int64), word)
-    return codes, np.diff(np.concatenate([[0], np.cumsum(size)])[first]), list(numbers)
+    codes, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for part in slices(pa.record_batch([texts], ["text"])):
+        found = text_bytes(part.column("text"))
+        raw = found.data.tobytes()
+        if _OTHER_SPACE.search(raw.decode()):
+            rows = [[number(p) for p in PIECES.findall(t or "")] for t in part.column("text").to_pylist()]
+            codes.append(np.array([c for r in rows for c in r], np.int32))
+            counts.append(np.array([len(r) for r in rows], np.int64))
+            continue
+        # The pattern always cuts before white space, so words with their leading blanks split alone.
+        start, first = words_with_blanks(found)
+        end = np.append(start[1:], len(raw))
+        _, chosen, word = np.unique(range_hashes(found, start, end), return_index=True, return_inverse=True)
+        flat, sizes = array("q"), array("q")
+        for a, b in zip(start[chosen].tolist(), end[chosen].tolist()):
+            text = raw[a:b].decode()
+            # Letters after at most one blank are one piece, which spares most words the pattern.
+            split = [text] if text.removeprefix(" ").isalpha() else PIECES.findall(text)
+            flat.extend(map(number, split))
+            sizes.append(len(split))
+        own, size = spread(np.array(flat, np.int64), np.array(sizes, np.int64), word)
+        codes.append(own.astype(np.int32))
+        counts.append(np.diff(np.concatenate([[0], np.cumsum(size)])[first]))
+    return np.concatenate(codes), np.concatenate(counts), list(numbers)
 
 
 def spread(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +189,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, decode: bool = False) -> Data
                 if pc.any(long).as_py():
                     merged = [np.array(merge_long(p.encode(), by_rank), "<u4").tobytes() for p in pieces.filter(long).to_pylist()]
                     ids = pc.replace_with_mask(ids, long, pa.array(merged, pa.binary()))
-                packed = [pa.array([x.tobytes()], pa.binary()) for x in (counts, codes.astype(np.int32))]
+                packed = [pa.array([x.tobytes()], pa.binary()) for x in (counts, codes)]
                 yield pa.RecordBatch.from_arrays(
                     [_one_list(part.column("doc_id")), *packed, _one_list(ids), _one_list(pieces.filter(pc.is_null(ids)))],
                     names=["doc_ids", "counts", "codes", "known", "rare"],
