@@ -12,12 +12,12 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordclean.operators.validate import clean_accepted, flag_rows, split_valid
 from recordclean.schemas import EXTRACT_ORDER, RAW_COLUMNS
+from recordclean.sources.io import read_if_there
 
 #: 2 ** 14 registers: the standard error of a count of distinct ids is 0.8 percent.
 ID_PRECISION = 14
@@ -43,12 +43,7 @@ def summarise_files(raw: DataFrame, as_of: dt.date | str) -> DataFrame:
 
 def stored_files(spark: SparkSession, store: str) -> DataFrame:
     """Files whose summaries are in ``store``, and the run that added each; none if it isn't there yet."""
-    try:
-        return spark.read.parquet(f"{store}/files")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "src_file string, added_by string")
+    return read_if_there(spark, f"{store}/files", "src_file string, added_by string")
 
 
 def add_files(raw: DataFrame, store: str, as_of: dt.date | str) -> None:

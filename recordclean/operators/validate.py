@@ -70,11 +70,12 @@ def clean_accepted(accepted: DataFrame, as_of: dt.date | str, keep: Sequence[str
     return accepted.select(*[exprs[c].alias(c) for c in CLEAN_COLUMNS], *keep)
 
 
-def quarantine_rows(rejected: DataFrame) -> DataFrame:
-    """Raw id, reason and the whole flagged raw record as JSON (NULL fields left out)."""
+def quarantine_rows(rejected: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw id, reason and the whole flagged raw record as JSON (NULL fields left out), and the columns in ``keep``."""
     record = F.struct(*[F.col(c) for c in RAW_COLUMNS], *[F.col(c) for c in FLAG_COLUMNS])
     return rejected.select(
         F.col("employee_id").alias("raw_employee_id"),
         F.col("_reject_reason").alias("rejection_reason"),
         F.to_json(record).alias("raw_data"),
+        *keep,
     )

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
-from recordclean.functions.columns import as_timestamp_literal
 from recordclean.operators.validate import clean_accepted, quarantine_rows, split_valid
 from recordclean.plans.jobs import DEFAULT_RUN_TS
 from recordclean.plans.pipeline import DEFAULT_AS_OF, clean_employees
@@ -55,12 +53,13 @@ def load_feed(
 ) -> None:
     """Clean every first delivery, replace the clean table and quarantine new files' rejects.
 
-    Survivors are ordered by arrival (received_at, file_id, line). The rejects of files
-    not yet recorded in ``state_path`` are written to a partition named after that set
-    of files, replaced as a whole, so a restart before the state is recorded rewrites
-    the same partition instead of appending the rejects again.
+    Survivors are ordered by arrival (received_at, file_id, line). The rejects of files not yet
+    recorded in ``state_path`` are appended, and then the files are recorded with the name of
+    this load. Rejects of a load that stopped in between don't count (see
+    :func:`read_feed_rejects`); the next one adds them anew, whatever files came since.
     """
     io.checkpoint_root(spark)
+    load = uuid.uuid4().hex
     first = feeds.first_deliveries(files)
     arrivals = first.select("file_id", "received_at")
     rows = feeds.ingest(first).join(arrivals, "file_id")
@@ -68,27 +67,23 @@ def load_feed(
     flagged = result.flagged.checkpoint(eager=True)
     accepted, rejected = split_valid(flagged)
     io.write_snapshot(clean_accepted(accepted, as_of), clean_path)
-    try:
-        done = spark.read.parquet(state_path).select("file_id")
-    except AnalysisException:  # first run: nothing recorded yet
-        done = spark.createDataFrame([], "file_id bigint")
+    done = recorded_files(spark, state_path).select("file_id")
     new_files = first.select("file_id").join(done, "file_id", "left_anti").checkpoint(eager=True)
-    # Name the batch by its set of files without gathering them: the count and the XOR of
-    # their hashes do not depend on order and are combined map-side.
-    count, digest = new_files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_id"))).first()
-    if count == 0:
+    if new_files.isEmpty():
         return
-    batch = f"{count}-{digest & 0xFFFFFFFFFFFFFFFF:016x}"
-    new_rejects = rejected.join(new_files, "file_id", "left_semi")
-    stamped = quarantine_rows(new_rejects).withColumn("rejected_at", as_timestamp_literal(run_ts))
-    (
-        stamped.withColumn("load_batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch")
-        .parquet(rejects_path)
-    )
-    new_files.write.mode("append").parquet(state_path)
+    new_rejects = quarantine_rows(rejected.join(new_files, "file_id", "left_semi"), keep=("file_id",))
+    io.append_rejects(new_rejects.withColumn("load", F.lit(load)), rejects_path, run_ts)
+    io.append_rows(new_files.withColumn("load", F.lit(load)), state_path)
+
+
+def recorded_files(spark: SparkSession, state_path: str) -> DataFrame:
+    """``file_id`` and ``load`` of the files that finished loads have taken in."""
+    return io.read_if_there(spark, state_path, "file_id bigint, load string")
+
+
+def read_feed_rejects(spark: SparkSession, rejects_path: str, state_path: str) -> DataFrame:
+    """The quarantined records of all files that finished loads have taken in, each once."""
+    return spark.read.parquet(rejects_path).join(recorded_files(spark, state_path), ["file_id", "load"], "left_semi").drop("load")
 
 
 def csv_feed_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:

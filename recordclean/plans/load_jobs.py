@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,10 +149,7 @@ def incremental_load(
     only after the merge succeeds; a rerun of an unfinished range merges the same rows
     again, which leaves the target unchanged.
     """
-    try:
-        mark = spark.read.parquet(state_path).agg(F.max("loaded_until")).first()[0]
-    except AnalysisException:  # no run has finished yet
-        mark = None
+    mark = io.read_if_there(spark, state_path, "loaded_until timestamp_ntz").agg(F.max("loaded_until")).first()[0]
     start = max(since, mark) if mark is not None else since
     batch = raw.filter((F.col("received_at") > as_timestamp_literal(start)) & (F.col("received_at") <= as_timestamp_literal(until)))
     result = clean_employees(batch, as_of, keep=EXTRACT_ORDER)

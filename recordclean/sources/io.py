@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,6 +111,16 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(_version_path(path, max(complete)) if complete else path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a first run doesn't find yet; then it has no rows."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the table at ``path``; a rerun appends the same rows again."""
     df.write.mode("append").parquet(path)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from recordclean.plans.feed_jobs import load_feed
+from recordclean.plans.feed_jobs import load_feed, read_feed_rejects
 from recordclean.sources import feeds
 from recordclean.sources.io import read_raw_csv, read_snapshot
 
@@ -94,6 +94,20 @@ def test_restart_does_not_append_rejects_twice(spark, files, tmp_path):
     assert sorted(map(tuple, read_snapshot(spark, paths["clean"]).collect()), key=repr) == clean
 
 
+def test_load_after_a_stop_and_a_new_file_quarantines_each_record_once(spark, files, tmp_path):
+    paths = {k: str(tmp_path / k) for k in ("clean", "rejects", "state")}
+    early = files.filter("file_id <> 2")
+    # A load that stopped before it recorded its files: its record goes elsewhere.
+    load_feed(spark, early, paths["clean"], paths["rejects"], str(tmp_path / "lost"))
+    load_feed(spark, files, paths["clean"], paths["rejects"], paths["state"])
+    load_feed(spark, files, paths["clean"], paths["rejects"], paths["state"])
+    load_feed(spark, files, str(tmp_path / "once"), str(tmp_path / "rejects_once"), str(tmp_path / "state_once"))
+    got = read_feed_rejects(spark, paths["rejects"], paths["state"])
+    once = spark.read.parquet(str(tmp_path / "rejects_once")).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr) and got.count()
+    assert spark.read.parquet(paths["rejects"]).count() >= got.count()
+
+
 def test_bad_headers_are_quarantined(spark, files, tmp_path):
     kept = feeds.quarantine_bad_headers(files, str(tmp_path / "q"))
     assert sorted(r.file_id for r in kept.select("file_id").collect()) == [1, 4]
