@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordclean.operators.dedupe import dedupe_by_key
 from recordclean.operators.validate import clean_accepted, flag_rows, quarantine_rows, split_valid
 from recordclean.schemas import EXTRACT_ORDER, PROVENANCE_COLUMNS, RAW_COLUMNS
+from recordclean.sources.io import stage, write_snapshot
 
 _LATER = tuple(c for c in PROVENANCE_COLUMNS if c not in EXTRACT_ORDER)
 
@@ -77,6 +78,18 @@ def clean_from_events(spark: SparkSession, events_path: str, as_of: dt.date | st
     return clean_accepted(accepted, as_of), quarantine_rows(rejected)
 
 
+def publish_tables(spark: SparkSession, events_path: str, clean_path: str, rejects_path: str, as_of: dt.date | str) -> None:
+    """Replace the clean table and the quarantine by those of the current survivors.
+
+    A late row may turn a rejected survivor into an accepted one or the reverse, so both are
+    written anew from the same events.
+    """
+    flagged = stage(flag_rows(survivors(spark, events_path), as_of), "stream-survivors")
+    accepted, rejected = split_valid(flagged)
+    write_snapshot(clean_accepted(accepted, as_of), clean_path)
+    write_snapshot(quarantine_rows(rejected), rejects_path)
+
+
 def headcount_from_events(spark: SparkSession, events_path: str, as_of: dt.date | str) -> DataFrame:
     """Current clean headcount per department, corrected whenever a late row changed a survivor."""
     clean, _ = clean_from_events(spark, events_path, as_of)
