@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordclean.functions.columns import as_date_literal, as_timestamp_literal, parse_id
@@ -124,9 +124,8 @@ def run_load(
 
     The flagged survivors are staged once as Parquet under the shared checkpoint folder,
     so the two writes read them instead of repeating the dedupe shuffle, and a lost
-    executor only costs a re-read. Row counts are observed while they are staged: each
-    survivor knows how many raw rows it stands for, so the input is read once, and a task
-    that is repeated counts once. Constraint violations are counted before the clean table is
+    executor only costs a re-read. Row counts come from two narrow columns of the staged
+    survivors, each of which knows how many raw rows it stands for, so the input is read once. Constraint violations are counted before the clean table is
     written, and reported, not enforced: the target keeps every clean row.
 
     Both writes are Parquet: the clean table gets a new version (see ``read_snapshot``) and the
@@ -134,19 +133,16 @@ def run_load(
     a finished run appends one row to that table.
     """
     survivors = first_rows_with_counts(raw, ["employee_id"], order_by)
-    counts = Observation()
+    flagged = stage(flag_rows(survivors, as_of), "flagged")
     reason = F.col("_reject_reason")
     by_reason = [F.count(F.when(reason == r, 1)).alias(r) for r in REASONS]
-    observed = flag_rows(survivors, as_of).observe(
-        counts, F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("deduplicated"), F.count(reason).alias("rejected"), *by_reason
-    )
-    flagged = stage(observed, "flagged")
+    counts = flagged.agg(F.sum("_copies").alias("raw"), F.count(F.lit(1)).alias("deduplicated"), F.count(reason).alias("rejected"), *by_reason).first()
     accepted, rejected_flagged = split_valid(flagged)
     clean = clean_accepted(accepted, as_of)
     violations = {row["check"]: row["violations"] for row in violation_summary(clean).collect()}
     write_snapshot(clean, clean_path)
     append_rejects(quarantine_rows(rejected_flagged), rejects_path, run_ts)
-    found = {name: n or 0 for name, n in counts.get.items()}
+    found = {name: n or 0 for name, n in counts.asDict().items()}
     report = LoadReport(
         raw=found["raw"],
         deduplicated=found["deduplicated"],
