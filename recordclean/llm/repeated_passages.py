@@ -120,17 +120,23 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 at, _ = _anchors(hashes, first, last, size)
                 unit_from = np.searchsorted(owner, np.arange(len(texts)))
 
-                def marks(column: str) -> tuple[np.ndarray, np.ndarray]:
-                    """Which units and anchors the column's lists name."""
+                def listed(column: str) -> tuple[np.ndarray, pa.Array]:
+                    """The items of the column's lists, and the text that each belongs to."""
                     lists = part.column(column)
-                    of, number = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-                    units, anchors = np.zeros(len(first), bool), np.zeros(len(hashes), bool)
-                    units[unit_from[of[number >= 0]] + number[number >= 0]] = True
-                    anchors[words.first[of[number < 0]] - number[number < 0] - 1] = True
-                    return units, anchors[at]
-
-                shared, shared_anchors = marks("shared")
-                later, _ = marks("later")
+                    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
+
+                of, numbers = listed("shared")
+                number = numbers.to_numpy()
+                shared, shared_anchors = np.zeros(len(first), bool), np.zeros(len(hashes), bool)
+                shared[unit_from[of[number >= 0]] + number[number >= 0]] = True
+                shared_anchors[words.first[of[number < 0]] - number[number < 0] - 1] = True
+                shared_anchors = shared_anchors[at]
+                of, copies = listed("later")
+                copy = unit_from[of] + copies.field("unit").to_numpy()
+                later, source = np.zeros(len(first), bool), np.zeros(len(first), np.int64)
+                later[copy], source[copy] = True, copies.field("source").to_numpy()
+                # Units that don't continue the copy which the unit before them belongs to.
+                breaks = ~(later & np.append(False, later[:-1]) & (source == np.append(0, source[:-1])))
                 begin = np.arange(len(hashes))
                 text = np.repeat(np.arange(len(texts)), words.counts())
                 begin = begin[begin + min_words <= words.first[text + 1]]
@@ -145,6 +151,9 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 may = np.where(hi > lo, held(~shared, lo, hi) == 0, held(shared_anchors, np.searchsorted(at, begin), np.searchsorted(at, end - size, side="right")) > 0)
                 begin, end = begin[may], end[may]
                 unit = np.repeat(np.arange(len(first)), last - first)
+                # A run within units copied in a row from one place stands there too, and is looked up from there.
+                own = ~later[unit[begin]] | (held(breaks, unit[begin] + 1, unit[end - 1] + 1) > 0)
+                begin, end = begin[own], end[own]
                 # Runs within later copies of whole units add nothing to those, but others may begin with them.
                 open_ = ~(later[unit[begin]] & later[unit[end - 1]])
                 owner = text[begin]
@@ -160,11 +169,13 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     # Written first, so that the join can split the rows of a frequent digest.
     first = stage(first, "first-units")
-    shared = units.join(first, "digest").select("doc_id", "version", "unit", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), (place > F.col("first")).alias("later"))
+    # Equal for units that were copied in a row from one text.
+    source = F.xxhash64("first.doc_id", "first.version", F.col("first.unit") - F.col("unit")).alias("source")
+    shared = units.join(first, "digest").select("doc_id", "version", "unit", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), (place > F.col("first")).alias("later"), source)
     shared = stage(shared, "shared-units")
-    again = shared.filter("later AND unit >= 0").drop("unit", "later").distinct()
+    again = shared.filter("later AND unit >= 0").drop("unit", "later", "source").distinct()
 
-    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("unit").alias("shared"), F.collect_set(F.when(F.expr("later AND unit >= 0"), F.col("unit"))).alias("later"))
+    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("unit").alias("shared"), F.collect_set(F.when(F.expr("later AND unit >= 0"), F.struct("unit", "source"))).alias("later"))
     copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared", "later")
     runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, digest long, open boolean, start int, end int"), "runs")
     place = F.struct("doc_id", "version", "word")
