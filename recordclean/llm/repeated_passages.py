@@ -2,10 +2,12 @@
 
 A unit is a line, or a sentence within a line. Units are compared without regard to case
 and white space. All digests are grouped over the whole corpus; the occurrence with the
-least ``doc_id`` and place is kept. A passage may begin and end inside a unit: where all
-whole units of a stretch of text stand elsewhere too, every run of ``min_words`` words is
-looked up as well. Repeated units and runs that touch form a passage, and only passages of
-a given length are reported or removed, so stock phrases stay.
+least ``doc_id`` and place is kept. A passage may also begin and end inside a unit, or be
+broken into other lines, so every run of ``min_words`` words that stands earlier counts too.
+Short anchors, chosen by their words alone, tell where such runs can be: of texts that follow
+an earlier one anchor by anchor, only the words beside the copied stretch are looked up.
+Repeated units and runs that touch form a passage, and only passages of a given length are
+reported or removed, so stock phrases stay.
 """
 
 from __future__ import annotations
@@ -47,20 +49,20 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _anchors(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and digests of short runs of ``size`` words inside long units.
+def _anchors(hashes: np.ndarray, words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and digests of chosen runs of ``size`` words, and for every word the digest of the first choice from there on.
 
-    Chosen by their digests alone, at least one in any ``2 * size - 1`` words of a unit, so
-    that equal parts of different units have equal anchors.
+    The choice depends on the digests alone. Any ``2 * size - 1`` words hold one, so that equal
+    stretches of texts have equal anchors, and neighbours leave no word between them.
     """
     n = len(hashes)
-    at, left = np.arange(n), np.repeat(last, last - first) - np.arange(n)
+    at, left = np.arange(n), np.repeat(words.first[1:], words.counts()) - np.arange(n)
     digest = sequence_hashes(hashes, at, np.minimum(at + size, n))
     low = np.where(left >= 2 * size - 1, _least(digest, size), np.uint64(0))
     # The greatest of the minima over all windows around a run is its own digest if it is the least of one.
     high = ~_least(~low[::-1], size)[::-1]
     chosen = np.flatnonzero((high == digest) & (left >= size))
-    return chosen, digest[chosen]
+    return chosen, digest[chosen], low
 
 
 def _places(texts: Texts, words: Words, owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[pa.Array]:
@@ -71,21 +73,16 @@ def _places(texts: Texts, words: Words, owner: np.ndarray, first: np.ndarray, la
     return [pa.array((chars[words.start[first]] - origin).astype(np.int32)), pa.array((chars[stop] - origin).astype(np.int32))]
 
 
-def _anchor_size(min_words: int) -> int:
-    # A run of ``min_words`` words without a whole unit has half of them in one unit.
-    return max(1, ((min_words + 1) // 2 + 1) // 2)
-
-
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages that occur earlier in the corpus, one row each.
 
     ``doc_id``, ``version`` (a hash of the text), ``start`` and ``end`` (in characters of the
     original text, end exclusive), ``n_words``, and ``kept_doc_id``, the document that keeps
     the first occurrence of the passage's longest part. Null and blank texts have no units,
-    and rows without a ``doc_id`` are left alone. Equal rows count as one document. Only
-    ``doc_id`` and ``text`` are read.
+    and rows without a ``doc_id`` are left alone. Equal rows count as one document. Within one
+    text, a run must not overlap the one that it repeats. Only ``doc_id`` and ``text`` are read.
     """
-    size = _anchor_size(min_words)
+    size = (min_words + 1) // 2
 
     def units_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,18 +93,17 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     continue
                 hashes = range_hashes(texts, words.start, words.end, lower=True)
                 first, last, owner = _find_units(texts, words)
-                number = np.arange(len(first)) - np.searchsorted(owner, owner)
-                at, digest = _anchors(hashes, first, last, size)
-                of = np.searchsorted(words.first, at, side="right") - 1
-                # Anchors have negative numbers, which tell their first word, and digests of their own.
-                number = np.concatenate([number, words.first[of] - at - 1]).astype(np.int32)
+                at, digest, _ = _anchors(hashes, words, size)
+                whole = np.arange(len(first) + len(at)) < len(first)
+                # Anchors have digests of their own.
                 digest = np.concatenate([sequence_hashes(hashes, first, last), ~digest])
-                owner, first, last = np.concatenate([owner, of]), np.concatenate([first, at]), np.concatenate([last, at + size])
+                owner = np.concatenate([owner, np.searchsorted(words.first, at, side="right") - 1])
+                first, last = np.concatenate([first, at]), np.concatenate([last, at + size])
                 take = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array(number), pa.array(digest.view(np.int64)),
+                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array(whole), pa.array(digest.view(np.int64)),
                      pa.array((first - words.first[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)), *_places(texts, words, owner, first, last)],
-                    names=["doc_id", "version", "unit", "digest", "word", "n_words", "start", "end"],
+                    names=["doc_id", "version", "whole", "digest", "word", "n_words", "start", "end"],
                 )
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,79 +112,72 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 texts = text_bytes(part.column("text"))
                 words = find_words(texts)
                 hashes = range_hashes(texts, words.start, words.end, lower=True)
-                first, last, owner = _find_units(texts, words)
-                at, _ = _anchors(hashes, first, last, size)
-                unit_from = np.searchsorted(owner, np.arange(len(texts)))
-
-                def listed(column: str) -> tuple[np.ndarray, pa.Array]:
-                    """The items of the column's lists, and the text that each belongs to."""
-                    lists = part.column(column)
-                    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
-
-                of, numbers = listed("shared")
-                number = numbers.to_numpy()
-                shared, shared_anchors = np.zeros(len(first), bool), np.zeros(len(hashes), bool)
-                shared[unit_from[of[number >= 0]] + number[number >= 0]] = True
-                shared_anchors[words.first[of[number < 0]] - number[number < 0] - 1] = True
-                shared_anchors = shared_anchors[at]
-                of, copies = listed("later")
-                copy = unit_from[of] + copies.field("unit").to_numpy()
-                later, source = np.zeros(len(first), bool), np.zeros(len(first), np.int64)
-                later[copy], source[copy] = True, copies.field("source").to_numpy()
-                # Units that don't continue the copy which the unit before them belongs to.
-                breaks = ~(later & np.append(False, later[:-1]) & (source == np.append(0, source[:-1])))
-                begin = np.arange(len(hashes))
+                at, digest, low = _anchors(hashes, words, size)
+                lists = part.column("shared")
+                items = lists.flatten()
+                whole, length, source, kept = (items.field(c).to_numpy(zero_copy_only=False) for c in ("whole", "n_words", "source", "kept_doc_id"))
+                place = words.first[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())] + items.field("word").to_numpy()
+                known = np.unique(digest[np.searchsorted(at, place[~whole])])
+
+                # For every word, where the unit or anchor around it was copied from; anchors go over units.
+                copies = np.flatnonzero(source)
+                copies = copies[np.lexsort((place[copies], ~whole[copies]))]
+                size_of = length[copies].astype(np.int64)
+                covered = np.arange(size_of.sum()) + np.repeat(place[copies] - np.cumsum(size_of) + size_of, size_of)
+                origin, origin_doc = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+                origin[covered], origin_doc[covered] = np.repeat(source[copies], size_of), np.repeat(kept[copies], size_of)
                 text = np.repeat(np.arange(len(texts)), words.counts())
+                edges = np.flatnonzero(np.append(True, (origin[1:] != origin[:-1]) | (text[1:] != text[:-1]))[: len(hashes)])
+                ends = np.append(edges[1:], len(hashes))
+                copied = (origin[edges] != 0) & (ends - edges >= min_words)
+                stretch, stretch_end = edges[copied], ends[copied]
+
+                # All other runs that begin with a shared anchor may stand elsewhere; those inside a stretch stand where it does.
+                begin = np.arange(len(hashes))
                 begin = begin[begin + min_words <= words.first[text + 1]]
-                end = begin + min_words
-
-                def held(flags: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-                    count = np.concatenate([[0], np.cumsum(flags)])
-                    return count[np.maximum(lo, hi)] - count[lo]
-
-                # All whole units of a repeated run stand elsewhere too; if it has none, one of its anchors does.
-                lo, hi = np.searchsorted(first, begin), np.searchsorted(last, end, side="right")
-                may = np.where(hi > lo, held(~shared, lo, hi) == 0, held(shared_anchors, np.searchsorted(at, begin), np.searchsorted(at, end - size, side="right")) > 0)
-                begin, end = begin[may], end[may]
-                unit = np.repeat(np.arange(len(first)), last - first)
-                # A run within units copied in a row from one place stands there too, and is looked up from there.
-                own = ~later[unit[begin]] | (held(breaks, unit[begin] + 1, unit[end - 1] + 1) > 0)
-                begin, end = begin[own], end[own]
-                # Runs within later copies of whole units add nothing to those, but others may begin with them.
-                open_ = ~(later[unit[begin]] & later[unit[end - 1]])
-                owner = text[begin]
+                begin = begin[np.isin(low[begin], known)]
+                around = np.searchsorted(stretch, begin, side="right")
+                begin = begin[begin + min_words > np.append(0, stretch_end)[around]]
+
+                first, last = np.concatenate([stretch, begin]), np.concatenate([stretch_end, begin + min_words])
+                known_from = pa.array(np.concatenate([origin_doc[stretch], np.zeros(len(begin), np.int64)]), mask=np.arange(len(first)) >= len(stretch))
+                owner = text[first]
                 take = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array((begin - words.first[owner]).astype(np.int32)), pa.array(sequence_hashes(hashes, begin, end).view(np.int64)), pa.array(open_), *_places(texts, words, owner, begin, end)],
-                    names=["doc_id", "version", "word", "digest", "open", "start", "end"],
+                    [part.column("doc_id").take(take), part.column("version").take(take), pa.array((first - words.first[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)),
+                     pa.array(sequence_hashes(hashes, first, last).view(np.int64)), known_from, *_places(texts, words, owner, first, last)],
+                    names=["doc_id", "version", "word", "n_words", "digest", "kept_doc_id", "start", "end"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text")).filter("doc_id IS NOT NULL")
-    units = stage(texts.mapInArrow(units_of, "doc_id long, version long, unit int, digest long, word int, n_words int, start int, end int"), "units")
-    place = F.struct("doc_id", "version", "unit")
+    units = stage(texts.mapInArrow(units_of, "doc_id long, version long, whole boolean, digest long, word int, n_words int, start int, end int"), "units")
+    place = F.struct("doc_id", "version", "word")
+    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    apart = ~same_text | (F.col("word") >= F.col("first.word") + min_words)
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     # Written first, so that the join can split the rows of a frequent digest.
     first = stage(first, "first-units")
-    # Equal for units that were copied in a row from one text.
-    source = F.xxhash64("first.doc_id", "first.version", F.col("first.unit") - F.col("unit")).alias("source")
-    shared = units.join(first, "digest").select("doc_id", "version", "unit", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), (place > F.col("first")).alias("later"), source)
+    # ``source`` is equal for all that was copied in a row from one text, and 0 for what was not copied.
+    later = place > F.col("first")
+    source = F.when(later & apart, F.xxhash64("first.doc_id", "first.version", F.col("first.word") - F.col("word"))).otherwise(F.lit(0)).alias("source")
+    shared = units.join(first, "digest").select("doc_id", "version", "whole", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), later.alias("later"), source)
     shared = stage(shared, "shared-units")
-    again = shared.filter("later AND unit >= 0").drop("unit", "later", "source").distinct()
-
-    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set("unit").alias("shared"), F.collect_set(F.when(F.expr("later AND unit >= 0"), F.struct("unit", "source"))).alias("later"))
-    copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared", "later")
-    runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, digest long, open boolean, start int, end int"), "runs")
-    place = F.struct("doc_id", "version", "word")
+    columns = ["doc_id", "version", "word", "n_words", "start", "end", "kept_doc_id"]
+    again = shared.filter("later AND whole").select(*columns).distinct()
+
+    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("whole", "word", "n_words", "source", "kept_doc_id")).alias("shared"))
+    named = named.filter(F.exists("shared", lambda x: ~x["whole"]))
+    copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared")
+    runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, n_words int, digest long, kept_doc_id long, start int, end int"), "runs")
+    stretches = runs.filter("kept_doc_id IS NOT NULL").select(*columns).distinct()
+    runs = runs.filter("kept_doc_id IS NULL").drop("kept_doc_id")
     first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).filter("first < final").drop("final")
     first = stage(first, "first-runs")
-    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
-    # Within one text a run must not overlap the one that it repeats.
-    is_later = F.when(same_text, F.col("word") >= F.col("first.word") + min_words).otherwise(place > F.col("first"))
-    long_runs = runs.filter("open").join(first, "digest").filter(is_later).select("doc_id", "version", "word", F.lit(min_words).alias("n_words"), "start", "end", F.col("first.doc_id").alias("kept_doc_id")).distinct()
+    long_runs = runs.join(first, "digest").filter((place > F.col("first")) & apart).withColumn("kept_doc_id", F.col("first.doc_id")).select(*columns).distinct()
 
     in_text = Window.partitionBy("doc_id", "version").orderBy("word", "n_words", "kept_doc_id")
     reach = F.max(F.col("word") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    parts = again.unionByName(long_runs).withColumn("opens", (F.col("word") > F.coalesce(reach, F.lit(-1))).cast("int"))
+    parts = again.unionByName(stretches).unionByName(long_runs).withColumn("opens", (F.col("word") > F.coalesce(reach, F.lit(-1))).cast("int"))
     passages = parts.withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "version", "passage")
     joined = passages.agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), F.max_by("kept_doc_id", F.struct("n_words", -F.col("word"))).alias("kept_doc_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from recordclean.llm.repeated_passages import find_repeats, remove_repeats
 
 # Made up for the test.
@@ -46,6 +49,48 @@ def test_passages_that_begin_and_end_inside_units(spark):
         assert texts[r.doc_id][r.start : r.end].split() == words[35:87]
 
 
+def plain_passages(texts: dict[int, str], size: int) -> set[tuple[int, int, int]]:
+    """Document, first word and length of every passage, by looking up each run and unit one by one."""
+    words = {i: t.lower().split() for i, t in texts.items()}
+    runs, units = {}, {}
+    for i in sorted(texts):
+        for w in range(len(words[i]) - size + 1):
+            runs.setdefault(tuple(words[i][w : w + size]), []).append((i, w))
+        at = 0
+        for unit in re.split(r"(?<=[.!?])\s+|\s*\n\s*", texts[i].strip()):
+            units.setdefault(tuple(unit.lower().split()), []).append((i, at))
+            at += len(unit.split())
+    spans = [(i, w, size) for (j, v), *rest in runs.values() for i, w in rest if i != j or w >= v + size]
+    spans += [(i, w, len(unit)) for unit, (_, *rest) in units.items() for i, w in rest]
+    found = []
+    for i, w, n in sorted(spans):
+        if found and found[-1][0] == i and w <= found[-1][1] + found[-1][2]:
+            found[-1][2] = max(found[-1][2], w + n - found[-1][1])
+        else:
+            found.append([i, w, n])
+    return {tuple(x) for x in found if x[2] >= size}
+
+
+def test_every_passage_is_found(spark):
+    # Made-up words; pieces of earlier texts are copied, edited, broken into other lines and repeated in place.
+    rng = random.Random(5)
+    texts = {}
+    for i in range(300):
+        words = []
+        while len(words) < rng.choice([0, 5, 30, 90]):
+            source = texts[rng.randrange(i)].split() if i and rng.random() < 0.5 else rng.choice([words, []])
+            at = rng.randrange(len(source) + 1)
+            piece = source[at : at + rng.randrange(40)]
+            if piece and rng.random() < 0.4:
+                piece[rng.randrange(len(piece))] = "edit."
+            words += piece or [f"w{rng.randrange(200)}" + "." * (rng.random() < 0.1) for _ in range(rng.randrange(1, 12))]
+        texts[i] = "".join(w + rng.choice([" "] * 12 + ["\n", "  "]) for w in words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    for size in (1, 7, 12):
+        found = {(r.doc_id, len(texts[r.doc_id][: r.start].split()), r.n_words) for r in find_repeats(docs, size).collect()}
+        assert found == plain_passages(texts, size)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_repeats(docs).count() == 0 and remove_repeats(docs).count() == 0
