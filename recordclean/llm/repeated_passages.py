@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordclean.llm.prefilter import likely_matches
 from recordclean.llm.text_arrays import Texts, Words, find_words, range_hashes, sequence_hashes, slices, text_bytes
 from recordclean.sources.io import stage
 
@@ -95,14 +96,15 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 first, last, owner = _find_units(texts, words)
                 at, digest, _ = _anchors(hashes, words, size)
                 whole = np.arange(len(first) + len(at)) < len(first)
-                # Anchors have digests of their own.
+                # Anchors have digests of their own; their places in the text are not needed.
+                places = [pa.concat_arrays([p, pa.array(np.zeros(len(at), np.int32))]) for p in _places(texts, words, owner, first, last)]
                 digest = np.concatenate([sequence_hashes(hashes, first, last), ~digest])
                 owner = np.concatenate([owner, np.searchsorted(words.first, at, side="right") - 1])
                 first, last = np.concatenate([first, at]), np.concatenate([last, at + size])
                 take = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(take), part.column("version").take(take), pa.array(whole), pa.array(digest.view(np.int64)),
-                     pa.array((first - words.first[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)), *_places(texts, words, owner, first, last)],
+                     pa.array((first - words.first[owner]).astype(np.int32)), pa.array((last - first).astype(np.int32)), *places],
                     names=["doc_id", "version", "whole", "digest", "word", "n_words", "start", "end"],
                 )
 
@@ -160,20 +162,20 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # ``source`` is equal for all that was copied in a row from one text, and 0 for what was not copied.
     later = place > F.col("first")
     source = F.when(later & apart, F.xxhash64("first.doc_id", "first.version", F.col("first.word") - F.col("word"))).otherwise(F.lit(0)).alias("source")
-    shared = units.join(first, "digest").select("doc_id", "version", "whole", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), later.alias("later"), source)
+    shared = likely_matches(units, "digest", first, "digest").join(first, "digest").select("doc_id", "version", "whole", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), later.alias("later"), source)
     shared = stage(shared, "shared-units")
     columns = ["doc_id", "version", "word", "n_words", "start", "end", "kept_doc_id"]
     again = shared.filter("later AND whole").select(*columns).distinct()
 
-    named = shared.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("whole", "word", "n_words", "source", "kept_doc_id")).alias("shared"))
+    named = shared.filter("NOT whole OR source <> 0").groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("whole", "word", "n_words", "source", "kept_doc_id")).alias("shared"))
     named = named.filter(F.exists("shared", lambda x: ~x["whole"]))
     copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared")
     runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, n_words int, digest long, kept_doc_id long, start int, end int"), "runs")
     stretches = runs.filter("kept_doc_id IS NOT NULL").select(*columns).distinct()
     runs = runs.filter("kept_doc_id IS NULL").drop("kept_doc_id")
-    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final")).filter("first < final").drop("final")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     first = stage(first, "first-runs")
-    long_runs = runs.join(first, "digest").filter((place > F.col("first")) & apart).withColumn("kept_doc_id", F.col("first.doc_id")).select(*columns).distinct()
+    long_runs = likely_matches(runs, "digest", first, "digest").join(first, "digest").filter((place > F.col("first")) & apart).withColumn("kept_doc_id", F.col("first.doc_id")).select(*columns).distinct()
 
     in_text = Window.partitionBy("doc_id", "version").orderBy("word", "n_words", "kept_doc_id")
     reach = F.max(F.col("word") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
