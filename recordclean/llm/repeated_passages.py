@@ -165,21 +165,24 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     shared = likely_matches(units, "digest", first, "digest").join(first, "digest").select("doc_id", "version", "whole", "word", "n_words", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), later.alias("later"), source)
     shared = stage(shared, "shared-units")
     columns = ["doc_id", "version", "word", "n_words", "start", "end", "kept_doc_id"]
-    again = shared.filter("later AND whole").select(*columns).distinct()
+    again = shared.filter("later AND whole").select(*columns)
 
     named = shared.filter("NOT whole OR source <> 0").groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(F.collect_set(F.struct("whole", "word", "n_words", "source", "kept_doc_id")).alias("shared"))
     named = named.filter(F.exists("shared", lambda x: ~x["whole"]))
     copied = texts.join(named, (F.col("doc_id") == F.col("_doc")) & (F.col("version") == F.col("_version"))).select("doc_id", "version", "text", "shared")
     runs = stage(copied.mapInArrow(runs_of, "doc_id long, version long, word int, n_words int, digest long, kept_doc_id long, start int, end int"), "runs")
-    stretches = runs.filter("kept_doc_id IS NOT NULL").select(*columns).distinct()
+    stretches = runs.filter("kept_doc_id IS NOT NULL").select(*columns)
     runs = runs.filter("kept_doc_id IS NULL").drop("kept_doc_id")
     first = runs.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
     first = stage(first, "first-runs")
-    long_runs = likely_matches(runs, "digest", first, "digest").join(first, "digest").filter((place > F.col("first")) & apart).withColumn("kept_doc_id", F.col("first.doc_id")).select(*columns).distinct()
+    long_runs = likely_matches(runs, "digest", first, "digest").join(first, "digest").filter((place > F.col("first")) & apart).withColumn("kept_doc_id", F.col("first.doc_id")).select(*columns)
 
     in_text = Window.partitionBy("doc_id", "version").orderBy("word", "n_words", "kept_doc_id")
     reach = F.max(F.col("word") + F.col("n_words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    parts = again.unionByName(stretches).unionByName(long_runs).withColumn("opens", (F.col("word") > F.coalesce(reach, F.lit(-1))).cast("int"))
+    parts = again.unionByName(stretches).unionByName(long_runs)
+    # Sets leave out the parts of repeated rows before the shuffle, which the window then shares.
+    parts = parts.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*columns[2:])).alias("parts")).select("doc_id", "version", F.inline("parts"))
+    parts = parts.withColumn("opens", (F.col("word") > F.coalesce(reach, F.lit(-1))).cast("int"))
     passages = parts.withColumn("passage", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "version", "passage")
     joined = passages.agg(
         F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), F.max_by("kept_doc_id", F.struct("n_words", -F.col("word"))).alias("kept_doc_id")
