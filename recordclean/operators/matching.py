@@ -4,7 +4,7 @@ Records are compared through blocking keys built from normalised values (letters
 the names only, lower case; trimmed lower-case email). Records sharing a key are linked
 to the key's least record, never to every other member, so a popular key costs one
 edge per record; persons are then the connected components of those links, found by
-iterative least-label propagation (a handful of shuffle rounds, each checkpointed).
+iterative least-label propagation (a handful of shuffle rounds, each stored).
 
 Keys (a record may have several):
 
@@ -22,11 +22,11 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordclean.operators.roster import matchable_email, roster_id
-from recordclean.sources.io import checkpoint_root
+from recordclean.sources.io import stage
 
 
 #: Accented Latin letters and their plain forms.
@@ -74,31 +74,38 @@ def person_records(clean: DataFrame, roster: DataFrame) -> DataFrame:
     return hris.unionByName(ros).dropDuplicates(["record_id"])
 
 
-def blocking_keys(records: DataFrame) -> DataFrame:
-    """(record, key) pairs; a key is only formed when all its parts are present and non-empty."""
+def _key(tag: str, *parts: str) -> Column:
+    """A short print of a key; NULL unless all its parts are present and non-empty."""
+    present = F.lit(True)
+    for p in parts:
+        present = present & F.col(p).isNotNull() & (F.col(p) != "")
+    return F.when(present, F.unhex(F.md5(F.concat_ws("|", F.lit(tag), *[F.col(p) for p in parts]))))
 
-    def key(tag: str, *parts: str) -> Column:
-        present = F.lit(True)
-        for p in parts:
-            present = present & F.col(p).isNotNull() & (F.col(p) != "")
-        return F.when(present, F.concat_ws("|", F.lit(tag), *[F.col(p) for p in parts]))
 
-    keys = F.array_compact(
-        F.array(key("e", "_email", "_last"), key("h", "_first", "_last", "_hired"), key("b", "_first", "_last", "_born"))
-    )
-    exact = records.select("record_id", F.explode(keys).alias("key"))
-
-    in_long = [F.when(F.length("_last") >= LONG_NAME, k) for k in (key("me", "_email"), key("mh", "_first", "_hired"), key("mb", "_first", "_born"))]
-    groups = F.array_compact(F.array(key("mf", "_email", "_first"), *in_long))
-    named = records.filter("length(_last) > 2").select("record_id", "_last", F.explode(groups).alias("group"))
-    # Only groups with several spellings matter; their spellings are shortened once each.
-    several = named.groupBy("group").agg(F.min("_last").alias("_a"), F.max("_last").alias("_b")).filter("_a < _b").select("group")
-    spellings = named.select("group", "_last").distinct().join(several, "group", "left_semi")
+def _to_least(rows: DataFrame, *key: str) -> DataFrame:
+    """``node, near``: every node but the least of a key with that least one."""
+    near = F.min("node").over(Window.partitionBy(*key))
+    return rows.select("node", near.alias("near")).filter("near < node")
+
+
+def person_links(records: DataFrame) -> DataFrame:
+    """Links ``node, near`` between records that share a key; ``node`` numbers the records.
+
+    Spellings are compared within a group of records that agree in all but the last name. One
+    record stands for all of a spelling there, as these are linked by an exact key already. All
+    rows of a group are in one partition, so its many shortened forms are never shuffled.
+    """
+    exact = F.array_compact(F.array(_key("e", "_email", "_last"), _key("h", "_first", "_last", "_hired"), _key("b", "_first", "_last", "_born")))
+    same = _to_least(records.select("node", F.explode(exact).alias("key")), "key")
+
+    in_long = [F.when(F.length("_last") >= LONG_NAME, k) for k in (_key("me", "_email"), _key("mh", "_first", "_hired"), _key("mb", "_first", "_born"))]
+    groups = F.array_compact(F.array(_key("mf", "_email", "_first"), *in_long))
+    named = records.filter("length(_last) > 2").select("node", "_last", F.explode(groups).alias("group"))
+    spellings = named.repartition("group").groupBy("group", "_last").agg(F.min("node").alias("node"))
+    several = spellings.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("group"))).filter("_n > 1")
     shorter = F.transform(F.sequence(F.lit(1), F.length("_last")), lambda i: F.concat(F.substring("_last", F.lit(1), i - 1), F.substring(F.col("_last"), i + 1, F.length("_last"))))
-    forms = spellings.select("group", "_last", F.explode(F.array_distinct(F.concat(F.array("_last"), shorter))).alias("form"))
-    shared = forms.groupBy("group", "form").agg(F.min("_last").alias("_a"), F.max("_last").alias("_b")).filter("_a < _b").select("group", "form")
-    linked = forms.join(shared, ["group", "form"]).select("group", "_last", F.concat_ws("|", "group", "form").alias("key"))
-    return exact.unionByName(named.join(linked, ["group", "_last"]).select("record_id", "key"))
+    forms = several.select("group", "node", F.explode(F.array_distinct(F.concat(F.array("_last"), shorter))).alias("form"))
+    return same.unionByName(_to_least(forms, "group", "form")).distinct()
 
 
 def connect(members: DataFrame, pairs: DataFrame, member: str) -> DataFrame:
@@ -109,16 +116,16 @@ def connect(members: DataFrame, pairs: DataFrame, member: str) -> DataFrame:
     their own labels, so the rounds grow with the logarithm of the longest chain. It ends
     when no label moves.
     """
-    checkpoint_root(members.sparkSession)
     labels = members.select(member, F.col(member).alias("label"))
     while True:
         per_key = pairs.join(labels, member).groupBy("key").agg(F.min("label").alias("key_label"))
         offered = pairs.join(per_key, "key").groupBy(member).agg(F.min("key_label").alias("offer"))
         nxt = labels.join(offered, member, "left").select(
             member, F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
-        ).checkpoint(eager=True)
+        )
+        nxt = stage(nxt, "labels")
         followed = nxt.select(F.col(member).alias("label"), F.col("label").alias("_next"))
-        nxt = nxt.join(followed, "label").select(member, F.least("label", "_next").alias("label"), "_moved").checkpoint(eager=True)
+        nxt = stage(nxt.join(followed, "label").select(member, F.least("label", "_next").alias("label"), "_moved"), "labels")
         moved = nxt.filter("_moved").limit(1).count()
         labels = nxt.drop("_moved")
         if moved == 0:
@@ -126,12 +133,18 @@ def connect(members: DataFrame, pairs: DataFrame, member: str) -> DataFrame:
 
 
 def link_persons(records: DataFrame) -> DataFrame:
-    """Assign every record the least record id of its connected component as ``person_id``."""
-    checkpoint_root(records.sparkSession)
-    labels = connect(records, blocking_keys(records).checkpoint(eager=True), "record_id")
-    sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("records"))
-    return (
-        records.join(labels, "record_id")
-        .join(sized, "label")
-        .select("record_id", "source", "source_id", "full_name", "email", F.col("label").alias("person_id"), "records")
+    """Assign every record the least record id of its connected component as ``person_id``.
+
+    Records are numbered and stored once, so that linking moves numbers instead of texts.
+    """
+    numbered = stage(records.withColumn("node", F.monotonically_increasing_id()), "persons")
+    links = stage(person_links(numbered), "person-links")
+    pairs = links.select("node", F.col("near").alias("key")).unionByName(links.select(F.col("near").alias("node"), F.col("near").alias("key")).distinct())
+    labels = connect(pairs.select("node").distinct(), pairs, "node")
+    named = numbered.select("node", "record_id").join(labels, "node")
+    persons = named.groupBy("label").agg(F.min("record_id").alias("person_id"), F.count(F.lit(1)).alias("records"))
+    members = labels.join(persons, "label").select("node", "person_id", "records")
+    return numbered.join(members, "node", "left").select(
+        "record_id", "source", "source_id", "full_name", "email",
+        F.coalesce("person_id", "record_id").alias("person_id"), F.coalesce("records", F.lit(1)).cast("long").alias("records"),
     )

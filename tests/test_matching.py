@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from recordclean.operators.matching import link_persons, person_records
+from recordclean.operators.matching import link_persons, person_links, person_records
 from recordclean.schemas import CLEAN_SCHEMA, ROSTER_COLUMNS
 
 
@@ -63,3 +63,13 @@ def test_a_long_chain_is_one_person(spark):
     rows = [clean_row(i, f"F{chr(97 + i // 2 % 26)}{chr(97 + i // 52)}", "Lee", f"e{(i + 1) // 2}@x.com", d) for i in range(140)]
     linked = link_persons(person_records(spark.createDataFrame(rows, CLEAN_SCHEMA), spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS))))
     assert {r.records for r in linked.collect()} == {140}
+
+
+def test_only_shared_keys_and_near_spellings_make_links(spark):
+    # Made-up people at one address: 300 unlike last names, the last of them also misspelt, and held by two records.
+    d = dt.date(2020, 1, 1)
+    names = [f"{chr(97 + i // 26) * 3}{chr(97 + i % 26) * 3}" for i in range(300)]
+    rows = [clean_row(i, f"F{name}", name, "team@x.com", d) for i, name in enumerate([*names, names[-1], names[-1] + "q"])]
+    records = person_records(spark.createDataFrame(rows, CLEAN_SCHEMA), spark.createDataFrame([], ", ".join(f"{c} string" for c in ROSTER_COLUMNS)))
+    links = person_links(records.withColumn("node", records.source_id.cast("long"))).collect()
+    assert sorted((r.node, r.near) for r in links) == [(300, 299), (301, 299)]
