@@ -18,6 +18,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordclean.sources.io import stage
+
 log = logging.getLogger(__name__)
 
 MISSING = "(missing)"
@@ -145,6 +147,8 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     def team_sizes(df: DataFrame) -> DataFrame:
         return df.filter(F.col("manager_id").isNotNull()).groupBy("manager_id").agg(F.count(F.lit(1)).alias("team_size"))
 
+    # Both are read many times; outcomes, team sizes and scores need few of the columns.
+    current = stage(current.select("employee_id", "manager_id", "department", "salary", "tenure_years", "age", "status"), "attrition-current")
     prev_active = previous.filter(F.col("status") == "Active").filter(F.col("employee_id").isNotNull())
     prev_active = prev_active.dropDuplicates(["employee_id"])
     outcome = current.filter(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
@@ -154,7 +158,8 @@ def attrition_risk(previous: DataFrame, current: DataFrame, model_path: str, see
     labelled = labelled.join(team_sizes(labelled), "manager_id", "left")
     categorical = ["department"]
     numeric = ["salary", "tenure_years", "age", "team_size"]
-    data = _filled(labelled, categorical, numeric).withColumn("label", F.col("label").cast("double"))
+    data = _filled(labelled, categorical, numeric).select("employee_id", *categorical, *numeric, F.col("label").cast("double").alias("label"))
+    data = stage(data, "attrition-rows")
     held = F.pmod(F.xxhash64("employee_id"), F.lit(5)) == 0
     train, test = data.filter(~held), data.filter(held)
     assembler = VectorAssembler(inputCols=["department_vec", *numeric], outputCol="features")

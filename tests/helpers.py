@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 
 def duck(data_dir: str, sql: str):
@@ -48,3 +49,14 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     missing = want - got
     extra = got - want
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def counted(df, column):
+    """``df`` and a counter of how many of its values of ``column`` were computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def see(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(see, df.schema[column].dataType)(column)), seen

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordclean.operators import models as M
 from recordclean.plans import jobs
+from tests.helpers import counted
 
 
 def test_roc_auc_matches_pairwise_count(spark):
@@ -44,3 +45,11 @@ def test_attrition_scores_every_active_employee(spark, data_root, tmp_path):
     assert len(rows) == active
     assert all(0.0 <= r.risk <= 1.0 for r in rows)
     assert 0.0 <= auc <= 1.0
+
+
+def test_attrition_model_computes_its_input_once(spark, data_root, tmp_path):
+    data = os.path.join(data_root, "sf0.001")
+    clean = jobs.clean_rows(spark, data)
+    rows, seen = counted(clean, "salary")
+    M.attrition_risk(spark.read.parquet(os.path.join(data, "employees_current.parquet")), rows, str(tmp_path / "risk"))[0].collect()
+    assert seen.value == clean.count()
