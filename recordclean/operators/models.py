@@ -96,11 +96,12 @@ def impute_salaries(
     numeric = ["tenure_years", "age"]
     data = _filled(clean, categorical, numeric).withColumn("label", F.col("salary").cast("double"))
     held = holdout if holdout is not None else F.lit(False)
-    data = data.withColumn("_held", F.coalesce(held, F.lit(False)))
+    inner = F.pmod(F.xxhash64("employee_id", "full_name", "email"), F.lit(5)) == 0
+    # Training reads its rows many times, so they are stored once, without the columns it doesn't need.
+    data = stage(data.select("employee_id", *categorical, *numeric, "label", F.coalesce(held, F.lit(False)).alias("_held"), inner.alias("_inner")), "salary-rows")
     train = data.filter(F.col("label").isNotNull() & ~F.col("_held"))
     test = data.filter(F.col("label").isNotNull() & F.col("_held"))
-    inner = F.pmod(F.xxhash64("employee_id", "full_name", "email"), F.lit(5)) == 0
-    fit_part, check_part = train.filter(~inner), train.filter(inner)
+    fit_part, check_part = train.filter("NOT _inner"), train.filter("_inner")
 
     features = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", lossType="absolute", maxIter=20, maxDepth=5, seed=seed)

@@ -53,3 +53,10 @@ def test_attrition_model_computes_its_input_once(spark, data_root, tmp_path):
     rows, seen = counted(clean, "salary")
     M.attrition_risk(spark.read.parquet(os.path.join(data, "employees_current.parquet")), rows, str(tmp_path / "risk"))[0].collect()
     assert seen.value == clean.count()
+
+
+def test_salary_model_computes_its_input_once(spark, data_root, tmp_path):
+    clean = jobs.clean_rows(spark, os.path.join(data_root, "sf0.001"))
+    rows, seen = counted(clean, "salary")
+    M.impute_salaries(rows, str(tmp_path / "salary"))[0].collect()
+    assert seen.value == clean.count()
