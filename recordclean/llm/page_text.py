@@ -1,31 +1,33 @@
 """Main text of web pages, with wrappers induced from the pages of a host.
 
-A few pages of each host are aligned by simple tree matching. Text that stands unchanged
-at matched nodes belongs to the host's template; slots that vary are content. Extraction
-then walks each page once: it drops the template's text, and whatever elements or class
-names declare to be no part of the article. If a page marks its article, only that counts,
-and nothing in it is taken for template text, however often it occurs.
+All pages of a host are aligned from the root down: nodes match if the elements around them
+do. Spark adds up on how many different pages each text stands at each place. Text that stands
+unchanged on most pages which have its place belongs to the host's template; slots that vary are
+content. Extraction then walks each page once: it drops the template's text, and whatever
+elements or class names declare to be no part of the article. If a page marks its article,
+only that counts.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.llm.text_arrays import slices
 from recordclean.sources.io import stage
 
-#: Pages of a host that its wrapper is induced from, and how many must agree on a text.
-SAMPLE_PAGES = 6
+#: A template's text stands on so many different pages at least, and on this share of those that have its place.
 LEAST_PAGES = 3
+SHARE = 0.75
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title|select)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
@@ -34,6 +36,7 @@ _TOKEN = re.compile(
 )
 _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLANKS = re.compile(r"\s+")
+_DIGITS = re.compile(r"\d+")
 #: Elements that run on within a line of text; all others begin and end a block.
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,6 +78,7 @@ class Node:
     text: str | None = None
     aside: bool = False
     article: bool = False
+    heading: bool = False
     children: list[Node] = field(default_factory=list)
 
 
@@ -88,7 +92,7 @@ def parse(page: str) -> Node:
         parts.clear()
         if text:
             top = stack[-1][1]
-            top.children.append(Node("#text", text, top.aside, top.article))
+            top.children.append(Node("#text", text, top.aside, top.article, stack[-1][0] in _HEADINGS))
 
     for m in _TOKEN.finditer(page):
         parts.append(page[at : m.start()])
@@ -112,7 +116,8 @@ def parse(page: str) -> Node:
         inside = top.article or tag in ("article", "main")
         # An article may have a header of its own, with its title.
         aside = top.aside or (tag in _ASIDE_TAGS and not (tag == "header" and inside)) or _named_aside(tag, names, inside)
-        node = Node(f"{tag}.{names}", None, aside, inside)
+        # Numbers in names, and any names of the whole page, often differ from page to page.
+        node = Node(tag if tag in ("html", "body") else f"{tag}.{_DIGITS.sub('', names)}", None, aside, inside)
         top.children.append(node)
         if tag not in _VOID:
             stack.append((tag, node))
@@ -121,63 +126,66 @@ def parse(page: str) -> Node:
     return root
 
 
-def blocks(node: Node, path: str = "") -> Iterator[tuple[str, Node]]:
-    """Text blocks in page order, with the labels of the elements around them."""
-    stack = [(node, path)]
+def blocks(node: Node) -> Iterator[tuple[int, Node]]:
+    """Text blocks in page order, each with its place: a number for the labels of the elements around it."""
+    stack = [(node, 0)]
     while stack:
-        at, path = stack.pop()
+        at, place = stack.pop()
         if at.text is not None:
-            yield path, at
-        path = f"{path}/{at.label}"
-        stack.extend((child, path) for child in reversed(at.children))
-
-
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that pair up in order, level by level, and the text pairs."""
-    if a.label != b.label:
-        return 0, []
-    n, m = len(a.children), len(b.children)
-    best = [[(0, None)] * (m + 1) for _ in range(n + 1)]
-    for i in range(1, n + 1):
-        for j in range(1, m + 1):
-            score, pairs = match_trees(a.children[i - 1], b.children[j - 1])
-            best[i][j] = max((best[i - 1][j][0], None), (best[i][j - 1][0], None), (best[i - 1][j - 1][0] + score, pairs), key=lambda x: x[0])
-    found, i, j = [(a, b)] if a.text is not None else [], n, m
-    while i and j:
-        score, pairs = best[i][j]
-        if score == best[i - 1][j][0]:
-            i -= 1
-        elif score == best[i][j - 1][0]:
-            j -= 1
-        else:
-            found += pairs or []
-            i, j = i - 1, j - 1
-    return best[n][m][0] + 1 + (a.text is not None and a.text == b.text), found
-
-
-def induce_template(pages: list[str]) -> list[str]:
-    """Texts, with their paths, that stand unchanged at the matched nodes of all pages."""
-    trees = [_outline(parse(p)) for p in pages]
-    if len(trees) < LEAST_PAGES:
-        return []
-    same: dict[int, int] = {}
-    for other in trees[1:]:
-        for a, b in match_trees(trees[0], other)[1]:
-            same[id(a)] = same.get(id(a), 0) + (a.text == b.text)
-    return sorted({f"{path} {node.text}" for path, node in blocks(trees[0]) if same.get(id(node), 0) == len(trees) - 1})
-
-
-def _outline(node: Node) -> Node:
-    """The tree without what is dropped or kept in any case."""
-    node.children = [_outline(c) for c in node.children if not c.aside and not c.article]
-    return node
-
-
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
-    """The article's blocks in page order, one per line."""
-    found = [(path, b) for path, b in blocks(parse(page)) if not b.aside]
-    marked = [b.text for _, b in found if b.article]
-    return "\n".join(marked or [b.text for path, b in found if f"{path} {b.text}" not in template])
+            yield place, at
+        place = (place * 0x9E3779B1 + zlib.crc32(at.label.encode()) + 1) & 0x7FFFFFFFFFFFFFFF
+        stack.extend((child, place) for child in reversed(at.children))
+
+
+def _number(text: str, place: int = 0) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8, salt=place.to_bytes(8)).digest(), signed=True)
+
+
+def placed_texts(page: str) -> tuple[int, set[tuple[int, int]]]:
+    """A number that tells the page from others, and the place and number of each text that may be content.
+
+    Copies of a page, also with small changes, should count as one page, or else their article
+    would pass for a template. So headings and the longest text stand for the page.
+    """
+    found = [(place, b) for place, b in blocks(parse(page)) if not b.aside]
+    name = [b.text for _, b in found if b.heading] + [max((b.text for _, b in found), key=len, default="")]
+    return _number("\n".join(name)), {(place, _number(b.text, place)) for place, b in found}
+
+
+def induce_template(pages: list[str]) -> list[int]:
+    """The template of a few pages at hand, by the rule that :func:`host_templates` applies to whole tables."""
+    texts = {(name, place, text) for name, found in map(placed_texts, pages) for place, text in found}
+    having = Counter(place for _, place in {(name, place) for name, place, _ in texts})
+    return [text for (place, text), n in Counter((place, text) for _, place, text in texts).items() if n >= max(LEAST_PAGES, SHARE * having[place])]
+
+
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+    """The article's blocks in page order, one per line.
+
+    A marked article that consists of template text only is kept.
+    """
+    found = [(place, b) for place, b in blocks(parse(page)) if not b.aside]
+    marked = [(place, b) for place, b in found if b.article]
+    own = [b.text for place, b in marked or found if not template or _number(b.text, place) not in template]
+    return "\n".join(own or [b.text for _, b in marked])
+
+
+def host_templates(rows: DataFrame) -> DataFrame:
+    """``host`` and ``template``, the numbers of its template's texts, from all pages in ``host, html``."""
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "html"):
+                found = [(host, name, *text) for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()) for name, texts in [placed_texts(page)] for text in texts]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("place", pa.int64()), ("text", pa.int64())])
+    texts = rows.filter("html <> ''").select("host", "html").mapInArrow(texts_of, "host string, page long, place long, text long")
+    texts = stage(texts.distinct(), "placed-texts")
+    having = texts.select("host", "place", "page").distinct().groupBy("host", "place").agg(F.count(F.lit(1)).alias("pages"))
+    common = texts.groupBy("host", "place", "text").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LEAST_PAGES)
+    # No more texts than a page has room for, since each stands on most pages.
+    return common.join(having, ["host", "place"]).filter(F.col("n") >= SHARE * F.col("pages")).groupBy("host").agg(F.collect_set("text").alias("template"))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -189,24 +197,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]+)", 1), F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "html")
-    sample = rows.filter("html <> ''").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= SAMPLE_PAGES)
-
-    def induce(found: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [found.host.iloc[0]], "template": [json.dumps(induce_template(found.html.tolist()))]})
-
-    templates = sample.select("host", "html").groupBy("host").applyInPandas(induce, "host string, template string").filter("template <> '[]'")
-    templates = stage(templates, "templates")
+    templates = stage(host_templates(rows), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, frozenset[str]] = {None: frozenset()}
         for batch in batches:
             for part in slices(batch, "html"):
-                texts = []
-                for page, template in zip(part.column("html").to_pylist(), part.column("template").to_pylist()):
-                    if template not in known:
-                        known = {None: frozenset(), template: frozenset(json.loads(template))}
-                    texts.append(main_text(page or "", known[template]))
+                texts = [main_text(page or "", frozenset(template or ())) for page, template in zip(part.column("html").to_pylist(), part.column("template").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     page_id = rows.schema["page_id"].dataType.simpleString()

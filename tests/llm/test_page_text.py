@@ -47,3 +47,21 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, "a"), (1, "x", "", "b"), (None, "http://h/", "<p>a</p>" * 3000, "c")], "page_id long, url string, html string, text string")
     assert sorted(r.n_chars for r in extract_pages(docs).collect()) == [0, 0, 5999]
     assert extract_pages(docs.limit(0)).count() == 0
+
+
+def test_template_comes_from_all_pages_of_a_host(spark):
+    # Two layouts on one host, a body class per page, notices also within marked articles; all made up.
+    plain = '<body class="post-{n}"><div class="x"><p>Open daily</p></div><div class="story"><h1>Title {n}</h1><p>Text {n}</p><p>Yes.</p></div>'
+    marked = '<body id="p{n}"><article><p class="hint">Sign up now</p><h1>Title {n}</h1><p>Text {n}</p></article>'
+    pages = [(n, "http://h/", (plain if n % 2 else marked).format(n=n)) for n in range(40)]
+    # Copies of one article don't make it a template.
+    pages += [(n, "http://copies/", marked.format(n=1)) for n in range(40, 50)]
+    pages[1] = (1, "http://h/", pages[1][2].replace("Yes.", "No."))
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[2] == "Title 2\nText 2" and found[1] == "Title 1\nText 1\nNo."
+    assert found[45] == "Sign up now\nTitle 1\nText 1"
+
+
+def test_deep_and_long_pages(spark):
+    pages = [(n, "http://h/", "<div>" * 3000 + f"<h1>{n}</h1>" + "".join(f"<p>{n} {k}</p>" for k in range(3000))) for n in range(4)]
+    assert {r.text.count("\n") for r in extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()} == {3000}
