@@ -1,12 +1,11 @@
 """Streaming dedupe: keep the first-extracted raw row per id as extracts arrive.
 
 Rows may arrive out of extract order (a file can be weeks late), so the survivor of an
-id can change when an earlier-extracted row shows up. The survivor is a streaming
-aggregation: the least row per raw id under extract order, held in the state store and
-checkpointed. Each micro-batch is combined map-side before it reaches the state store,
-so a hot id (such as the NULL id) costs one partial row per task. In update mode every
-micro-batch emits the ids whose survivor changed; these events are written to a log,
-one partition per batch id, replaced on replay, so a restart never duplicates them.
+id can change when an earlier-extracted row shows up. Each micro-batch keeps its least row
+per raw id under extract order and writes it to a log of events, one partition per batch id,
+replaced on replay, so a restart never duplicates them. The stream holds no rows between
+batches: its memory does not grow with the number of ids, and a hot id (such as the NULL
+id) costs one row per task.
 
 From the event log the current survivors are the least event per id; cleaning them
 gives exactly the batch job's clean table, quarantine and department headcount.
@@ -25,18 +24,15 @@ from recordclean.operators.validate import clean_accepted, flag_rows, quarantine
 from recordclean.schemas import EXTRACT_ORDER, PROVENANCE_COLUMNS, RAW_COLUMNS
 from recordclean.sources.io import stage, write_snapshot
 
-_LATER = tuple(c for c in PROVENANCE_COLUMNS if c not in EXTRACT_ORDER)
-
 
 def raw_key() -> F.Column:
     """A non-NULL grouping key per raw id text: NULL ids share one key of their own."""
     return F.when(F.col("employee_id").isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.col("employee_id")))
 
 
-def survivor_updates(raw_stream: DataFrame) -> DataFrame:
-    """Least row per raw id under extract order, as a streaming aggregation."""
-    row = F.struct(*EXTRACT_ORDER, *RAW_COLUMNS, *_LATER)
-    return raw_stream.groupBy(raw_key().alias("_key")).agg(F.min(row).alias("_r")).select("_key", "_r.*")
+def first_arrivals(raw: DataFrame) -> DataFrame:
+    """The first row per raw id under extract order, with the id's key as ``_key``."""
+    return dedupe_by_key(raw.select(raw_key().alias("_key"), *RAW_COLUMNS, *PROVENANCE_COLUMNS), ["_key"], EXTRACT_ORDER)
 
 
 def start_survivor_stream(
@@ -45,23 +41,19 @@ def start_survivor_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Write each micro-batch's changed survivors to the event log at ``events_path``."""
+    """Write each micro-batch's first row per id to the event log at ``events_path``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            first_arrivals(batch)
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(events_path)
         )
 
-    writer = (
-        survivor_updates(raw_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+    writer = raw_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
