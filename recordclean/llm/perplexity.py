@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordclean.llm.prefilter import likely_matches
-from recordclean.llm.text_arrays import find_words, range_hashes, slices, text_bytes
+from recordclean.llm.text_arrays import BLANK, find_words, range_hashes, slices, text_bytes
 from recordclean.sources.io import stage
 
 QUANTILE = 0.99
@@ -43,10 +43,12 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(found)
     # Characters from U+3000 to U+9FFF have three bytes, the first from E3 to E9.
     alone = np.flatnonzero((found.data >= 0xE3) & (found.data <= 0xE9))
-    cuts = np.unique(np.concatenate([words.start, words.end, alone, alone + 3]))
-    start, end = cuts[:-1], cuts[1:]
-    inside = np.searchsorted(words.start, start, side="right") > np.searchsorted(words.end, start, side="right")
-    start, end = start[inside], end[inside]
+    cut = np.zeros(len(found.data) + 1, bool)
+    for places in (words.start, words.end, alone, alone + 3):
+        cut[places] = True
+    cuts = np.flatnonzero(cut)
+    inside = ~BLANK[found.data[cuts[:-1]]]
+    start, end = cuts[:-1][inside], cuts[1:][inside]
     first = np.searchsorted(start, found.offsets)
     hashes = (range_hashes(found, start, end) >> np.uint64(32)).astype(np.int64)
     sizes = np.diff(first) + 2
